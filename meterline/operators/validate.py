@@ -87,11 +87,21 @@ def validity(rules: Iterable[Rule]) -> Column:
     return F.lit(True) if cond is None else cond
 
 
+def failure_count(rules: Iterable[Rule]) -> Column:
+    """Number of failing values in a row.  Integer arithmetic rather than a
+    negated conjunction keeps the optimizer from expanding the predicate."""
+    total = None
+    for r in rules:
+        term = F.when(passes(r), F.lit(0)).otherwise(F.lit(1))
+        total = term if total is None else total + term
+    return F.lit(0) if total is None else total
+
+
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A value as log text: integers in plain digits, fractional numbers with
     exactly two decimals (half away from zero), strings trimmed of spaces."""
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        cents = F.try_cast(c, T.DecimalType(38, 2))
+        cents = c.try_cast(T.DecimalType(38, 2))
         return F.coalesce(cents.cast("string"), c.cast("string"))
     if isinstance(dtype, T.StringType):
         return F.trim(c)
@@ -117,9 +127,10 @@ def error_entries(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str | Col
         for r in rules
     ]
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    exploded = (
-        df.where(~validity(rules))
-        .select(*key_cols, F.explode(F.array(*checks)).alias("e"))
-        .where(F.col("e.failed"))
+    # The failing entries are picked inside the array (a higher-order filter
+    # on invalid rows only) rather than by a filter over the exploded rows,
+    # which the optimizer would try to push through the generator.
+    exploded = df.where(failure_count(rules) > 0).select(
+        *key_cols, F.explode(F.filter(F.array(*checks), lambda e: e["failed"])).alias("e")
     )
     return exploded.select(*exploded.columns[:-1], "e.column", "e.value", "e.rule")

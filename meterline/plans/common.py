@@ -14,6 +14,10 @@ from meterline.sources import tables
 ZONES_MAX_ROWS = 100_000
 
 
+def taxi_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.taxi_zones(spark, data_dir)
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     z = tables.taxi_zones(spark, data_dir).select("location_id", "borough", "zone")
     return bounded_broadcast(z, ZONES_MAX_ROWS, key=tables.table_path(data_dir, tables.TAXI_ZONES))
