@@ -234,7 +234,7 @@ SELECT file_path AS file,
        sum(octet_length(encode(line)) + 1) AS size_bytes,
        count(*) - 1 AS num_records,
        list_transform(string_split(max(CASE WHEN line_no = 0 THEN line END), ','),
-                      x -> lower(trim(x, ' "' || chr(13)))) AS schema
+                      lambda x: lower(trim(x, ' "' || chr(13)))) AS schema
 FROM trip_lines GROUP BY file_path
 """
 
@@ -256,8 +256,8 @@ FEED_SCHEMA_HISTORY_SQL = f"""
 WITH c AS ({_CATALOG_SQL}),
 p AS (SELECT *, coalesce(lag(schema) OVER (PARTITION BY dataset ORDER BY month, file), schema) AS prev FROM c)
 SELECT dataset, month, file, schema,
-       list_filter(prev, x -> NOT list_contains(schema, x)) AS removed,
-       list_filter(schema, x -> NOT list_contains(prev, x)) AS added
+       list_filter(prev, lambda x: NOT list_contains(schema, x)) AS removed,
+       list_filter(schema, lambda x: NOT list_contains(prev, x)) AS added
 FROM p
 """
 
