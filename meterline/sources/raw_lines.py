@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import files, text
 from meterline.operators.broadcast import bounded_broadcast
+from meterline.operators.parallel import spread
 
 # Header rows are a few hundred bytes; this bound keeps their broadcast small.
 MAX_BROADCAST_FILES = 200_000
@@ -58,6 +59,6 @@ def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     mapping); they are joined onto every data line."""
     if headers is None:
         headers = file_headers(lines)
-    d = data_lines(lines)
+    d = spread(data_lines(lines))
     joined = d.join(broadcast_headers(headers.drop("header_line")), "file_path")
     return joined.withColumn("fields", text.csv_fields("text")).drop("text")

@@ -23,10 +23,18 @@ def write_table(
     cluster: bool = False,
 ) -> None:
     """Write ``df`` to ``path``.  ``dynamic`` replaces only the partitions
-    present in ``df``; ``cluster`` first hash-partitions on the partition keys
-    so each output partition is one file (only for small results)."""
-    if cluster and partition_by:
-        df = df.repartition(*partition_by)
+    present in ``df``.
+
+    A partitioned write is first rebalanced on its partition keys, so each
+    output partition gets a few files rather than one per writing task;
+    adaptive execution splits a key holding too many rows and merges small
+    ones.  ``cluster`` instead hash-partitions on the keys, one file per
+    output partition, for small results."""
+    if partition_by:
+        if cluster:
+            df = df.repartition(*partition_by)
+        else:
+            df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
