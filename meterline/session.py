@@ -55,7 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Progress folder of one streaming job over one input folder."""
+    """Progress folder of one streaming job over one input folder.
+
+    Progress belongs to the output it describes, so the folder is keyed by
+    the output root as well: a job writing somewhere else starts afresh."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     root = _strip_slash(conf) if conf else output_root(spark) + "/_checkpoints"
-    return "/".join([root, "streams", data_tag(data_dir), name])
+    sink = hashlib.sha1(output_root(spark).encode()).hexdigest()[:8]
+    return "/".join([root, "streams", sink, data_tag(data_dir), name])
