@@ -185,3 +185,30 @@ BOROUGHS = (
     ("Staten Island", "staten_island"),
 )
 INTRA_BOROUGHS = ("Manhattan", "Brooklyn")
+
+
+# ------------------------------------------------- typing conformed text
+# Canonical types of the conformed columns; money is exact cents.
+TIMESTAMP_COLUMNS = (
+    "pickup_datetime", "dropoff_datetime", "lpep_pickup_datetime", "lpep_dropoff_datetime",
+    "tpep_pickup_datetime", "tpep_dropoff_datetime",
+)
+INT_COLUMNS = (
+    "vendorid", "ratecodeid", "pulocationid", "dolocationid", "passenger_count", "payment_type",
+    "trip_type", "sr_flag",
+)
+DOUBLE_COLUMNS = ("trip_distance",)
+
+# Rules on conformed text, after trimming, emptiness to NULL, fills and casts.
+DATETIME_FORMAT = "yyyy-M-d H:m:s"
+
+
+def conformed_rules(feed: str) -> tuple[Rule, ...]:
+    """The rule set of a feed's conformed columns (timestamps must parse)."""
+    from meterline.operators.validate import datetime_rule
+
+    base = CAB_RULES if feed in CAB_FEEDS else HIRE_RULES
+    cols = set(MAPPINGS[feed])
+    rules = [r for r in base if r.column in cols]
+    rules += [datetime_rule(c, DATETIME_FORMAT) for c in MAPPINGS[feed] if c in TIMESTAMP_COLUMNS]
+    return tuple(rules)
