@@ -52,10 +52,15 @@ def conform_lines(
     lines: DataFrame,
     mapping: Mapping[str, Sequence],
     registry: conform_ops.Registry = DEFAULT_REGISTRY,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """``source_file, line_no, month`` and the mapping's targets (as text)
-    for every data line of ``lines``."""
-    headers = conform_ops.resolve(raw_lines.file_headers(lines), mapping)
+    for every data line of ``lines``.  ``headers`` (one row per file, as
+    :func:`raw_lines.file_headers` makes) defaults to the header lines found
+    in ``lines``."""
+    if headers is None:
+        headers = raw_lines.file_headers(lines)
+    headers = conform_ops.resolve(headers, mapping)
     parsed = raw_lines.parsed_lines(lines, headers)
     needs_zone = any(isinstance(s, feeds.Derive) for srcs in mapping.values() for s in srcs)
     context = {"zone_grid": zone_grid(spark, data_dir)} if needs_zone else {}

@@ -60,3 +60,22 @@ def test_streams_survive_a_stop_between_arrivals(spark, sf_small, landing):
     # Nothing new: a rerun leaves every result as it was.
     _same(jobs.stream_validation_errors(spark, landing), quality.validation_errors(spark, sf_small))
     _same(jobs.stream_clean_trips(spark, landing), quality.clean_cab_trips(spark, sf_small))
+
+
+def test_raw_ingest_with_headers_arriving_late(spark, sf_small):
+    """Lines split so that many data lines arrive before their header."""
+    from meterline.plans import integrate
+    from meterline.streaming import raw_ingest
+
+    d = tempfile.mkdtemp(prefix="landing-raw-")
+    spark.read.parquet(tables.table_path(sf_small, tables.ZONE_SHAPES)).write.parquet(
+        tables.table_path(d, tables.ZONE_SHAPES))
+    _split_copy(spark, sf_small, d, tables.TRIP_LINES, 0)
+    raw_ingest.stream_raw_ingest(spark, d)
+    _split_copy(spark, sf_small, d, tables.TRIP_LINES, 1)
+    summary = raw_ingest.stream_raw_ingest(spark, d)
+    assert raw_ingest.pending_lines(spark, d).count() == 0
+    for feed in ("fhv", "green", "yellow"):
+        _same(raw_ingest.conformed_rows(spark, d, feed), integrate.integrated(spark, sf_small, feed))
+    again = raw_ingest.stream_raw_ingest(spark, d)
+    _same(again, summary)
