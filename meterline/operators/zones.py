@@ -18,11 +18,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.projection import ZONE_PROJECTION, LambertConic, reproject_rings
-from meterline.operators.broadcast import bounded_broadcast
 
 DEFAULT_CELL = 0.01  # degrees
 EDGE_EPS = 1e-12  # distance under which a point counts as on an edge
+# Broadcast bound on the grid: cells and, since a cell's size is its edges,
+# the edges kept over all cells (32 bytes each, so about 128 MB at most).
 MAX_GRID_ROWS = 2_000_000
+MAX_GRID_EDGES = 4_000_000
+
+_grid_sizes: dict[tuple[int, str], tuple[int, int]] = {}
+
+
+def grid_edges(cands: Column) -> Column:
+    return F.aggregate(
+        cands, F.lit(0).cast("long"),
+        lambda acc, k: acc + F.size(k["outer"]) + F.aggregate(k["holes"], F.lit(0).cast("long"),
+                                                              lambda a, h: a + F.size(h)),
+    )
+
+
+def broadcast_grid(grid: DataFrame, key: str | None = None, max_rows: int = MAX_GRID_ROWS,
+                   max_edges: int = MAX_GRID_EDGES) -> DataFrame:
+    """``broadcast(grid)`` when both its cell count and its edge count are
+    under their bounds (counted once per ``key``); otherwise the grid is
+    joined by shuffling on the cell keys, where adaptive execution can split
+    a hot cell."""
+    size = _grid_sizes.get((id(grid.sparkSession), key)) if key else None
+    if size is None:
+        r = grid.agg(F.count(F.lit(1)).alias("n"), F.sum(grid_edges(F.col("cands"))).alias("e")).first()
+        size = (int(r["n"]), int(r["e"] or 0))
+        if key:
+            _grid_sizes[(id(grid.sparkSession), key)] = size
+    return F.broadcast(grid) if size[0] <= max_rows and size[1] <= max_edges else grid
 
 
 def reproject_shapes(shapes: DataFrame, projection: LambertConic = ZONE_PROJECTION) -> DataFrame:
@@ -119,10 +146,16 @@ def _zone_of(cands: Column, px: Column, py: Column) -> Column:
     return F.array_min(F.transform(F.filter(cands, holds), lambda k: k["zone_id"]))
 
 
+# A plain decimal number, optionally signed, with an optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def coordinate(text_value: Column) -> Column:
-    """A coordinate from text: NULL unless a finite, non-zero number."""
-    v = F.trim(text_value).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v != 0), v)
+    """A coordinate from text: NULL unless a finite, non-zero decimal number."""
+    t = F.trim(text_value)
+    v = t.try_cast("double")
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    return F.when(t.rlike(DECIMAL_TEXT) & finite & (v != 0), v)
 
 
 def point_cell(lon: Column, lat: Column, cell: float) -> tuple[Column, Column]:
@@ -135,17 +168,19 @@ def point_cell(lon: Column, lat: Column, cell: float) -> tuple[Column, Column]:
 
 
 def assign_zone(df: DataFrame, lon: str, lat: str, out: str, grid: DataFrame,
-                cell: float = DEFAULT_CELL, max_grid_rows: int = MAX_GRID_ROWS) -> DataFrame:
+                cell: float = DEFAULT_CELL, grid_key: str | None = None) -> DataFrame:
     """Left join of points to the zone grid: adds ``out`` (int, NULL when the
-    point is NULL or in no zone).  The row count is unchanged."""
+    point is NULL or in no zone).  The row count is unchanged.  ``grid_key``
+    names a grid that does not change within the session, so its size is
+    checked once."""
     tag = f"_{out}"
-    g = grid.select(
+    g = broadcast_grid(grid, grid_key).select(
         F.col("cx").alias(f"{tag}_cx"), F.col("cy").alias(f"{tag}_cy"), F.col("cands").alias(f"{tag}_cands")
     )
     cx, cy = point_cell(F.col(lon), F.col(lat), cell)
     with_cell = df.withColumn(f"{tag}_pcx", cx).withColumn(f"{tag}_pcy", cy)
     joined = with_cell.join(
-        bounded_broadcast(g, max_grid_rows),
+        g,
         (F.col(f"{tag}_pcx") == F.col(f"{tag}_cx")) & (F.col(f"{tag}_pcy") == F.col(f"{tag}_cy")),
         "left",
     )

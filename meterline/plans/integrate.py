@@ -25,6 +25,10 @@ from meterline.sources.sinks import read_table_like, store, write_table
 _grids: dict[tuple[int, str, float], DataFrame] = {}
 
 
+def grid_key(data_dir: str, cell: float = zone_ops.DEFAULT_CELL) -> str:
+    return f"{tables.table_path(data_dir, tables.ZONE_SHAPES)}@{cell}"
+
+
 def zone_grid(spark: SparkSession, data_dir: str, cell: float = zone_ops.DEFAULT_CELL) -> DataFrame:
     """The zone grid of a data folder's polygons.  It is small and reused by
     both trip ends of every job in the session, so it is cached once."""
@@ -39,7 +43,8 @@ def _zone_derivation(df: DataFrame, args: Sequence[Column], out: str, context: M
     lon, lat = f"{out}_lon", f"{out}_lat"
     with_pt = df.withColumn(lon, zone_ops.coordinate(args[0])).withColumn(lat, zone_ops.coordinate(args[1]))
     cell = context.get("cell", zone_ops.DEFAULT_CELL)
-    return zone_ops.assign_zone(with_pt, lon, lat, out, context["zone_grid"], cell).drop(lon, lat)
+    return zone_ops.assign_zone(with_pt, lon, lat, out, context["zone_grid"], cell,
+                                grid_key=context.get("grid_key")).drop(lon, lat)
 
 
 DEFAULT_REGISTRY = conform_ops.Registry()
@@ -63,7 +68,7 @@ def conform_lines(
     headers = conform_ops.resolve(headers, mapping)
     parsed = raw_lines.parsed_lines(lines, headers)
     needs_zone = any(isinstance(s, feeds.Derive) for srcs in mapping.values() for s in srcs)
-    context = {"zone_grid": zone_grid(spark, data_dir)} if needs_zone else {}
+    context = {"zone_grid": zone_grid(spark, data_dir), "grid_key": grid_key(data_dir)} if needs_zone else {}
     return conform_ops.conform(
         parsed, mapping, registry, context,
         keep=[F.col("file_path").alias("source_file"), "line_no", "month"],
@@ -150,8 +155,9 @@ def trip_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
             cols[f"{end}_{coord}"] = zone_ops.coordinate(expr)
     pts = parsed.select("file_path", "line_no", "dataset", "month", *[c.alias(n) for n, c in cols.items()])
     grid = zone_grid(spark, data_dir)
-    pts = zone_ops.assign_zone(pts, "pickup_lon", "pickup_lat", "pickup_zone", grid)
-    return zone_ops.assign_zone(pts, "dropoff_lon", "dropoff_lat", "dropoff_zone", grid)
+    key = grid_key(data_dir)
+    pts = zone_ops.assign_zone(pts, "pickup_lon", "pickup_lat", "pickup_zone", grid, grid_key=key)
+    return zone_ops.assign_zone(pts, "dropoff_lon", "dropoff_lat", "dropoff_zone", grid, grid_key=key)
 
 
 def assign_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:

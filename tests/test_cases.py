@@ -215,3 +215,34 @@ def test_rules_cover_every_canonical_column():
     assert set(feeds.MONEY_COLUMNS) <= cab_cols
     assert {r.column for r in feeds.HIRE_RULES} == {"hvfhs_license_num", "dispatching_base_num", "pulocationid",
                                                     "dolocationid", "sr_flag"}
+
+
+def _inside_ring(ring, x, y):
+    inside = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            inside = not inside
+    return inside
+
+
+def test_trip_zones_match_brute_force(spark, sf_mid):
+    """Every legacy point's zone equals a plain ray test over all polygons."""
+    from meterline.plans import integrate
+
+    shapes = [
+        (r.zone_id, [[(p.x, p.y) for p in ring] for ring in r.rings])
+        for r in integrate.reproject_zone_shapes(spark, sf_mid).collect()
+    ]
+    pts = integrate.trip_zone_points(spark, sf_mid).collect()
+    assert pts
+    checked = 0
+    for r in pts:
+        for lon, lat, got in ((r.pickup_lon, r.pickup_lat, r.pickup_zone), (r.dropoff_lon, r.dropoff_lat, r.dropoff_zone)):
+            if lon is None or lat is None:
+                assert got is None
+                continue
+            hits = [z for z, rings in shapes
+                    if _inside_ring(rings[0], lon, lat) and not any(_inside_ring(h, lon, lat) for h in rings[1:])]
+            assert got == (min(hits) if hits else None), (lon, lat, got, hits)
+            checked += 1
+    assert checked > 100
