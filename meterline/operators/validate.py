@@ -134,3 +134,8 @@ def error_entries(df: DataFrame, rules: Sequence[Rule], keys: Sequence[str | Col
         *key_cols, F.explode(F.filter(F.array(*checks), lambda e: e["failed"])).alias("e")
     )
     return exploded.select(*exploded.columns[:-1], "e.column", "e.value", "e.rule")
+
+
+def drop_logged_rows(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows without an entry in a stored error log (anti-join on ``keys``)."""
+    return rows.join(log.select(*keys).distinct(), list(keys), "left_anti")

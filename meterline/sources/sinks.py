@@ -70,3 +70,25 @@ def write_json_documents(df: DataFrame, path: str, partition_by: Sequence[str])
         .partitionBy(*partition_by)
         .json(path)
     )
+
+
+def write_headed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Headed CSV files, one folder per partition key value."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    w = df.write.mode("overwrite").option("header", "true")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.csv(path)
+
+
+def read_series_json(spark, path: str) -> DataFrame:
+    """Series documents (``months``, ``values`` arrays) back as tidy rows:
+    one row per month with its value."""
+    from pyspark.sql import functions as F
+
+    docs = spark.read.json(path)
+    keys = [c for c in docs.columns if c not in ("months", "values")]
+    return docs.select(*keys, F.inline(F.arrays_zip("months", "values"))).withColumnRenamed(
+        "months", "month"
+    ).withColumnRenamed("values", "value")
