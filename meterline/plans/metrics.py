@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline import feeds
 from meterline.operators import trips as trip_ops
-from meterline.operators.quantiles import approx_quantiles, lower_quantile
+from meterline.operators.quantiles import approx_quantiles, group_stats, lower_quantile
 from meterline.plans import common
 from meterline.plans.reference_sql import VALID_CAB, VALID_TRIPS
 from meterline.session import output_path
@@ -173,28 +173,41 @@ def _cab_months(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def _borough_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timed valid cab trips with both ends in one of the five boroughs."""
+def _cab_with_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid cab trips; ``borough`` is the common borough of both ends
+    when it is one of the five (else NULL); ``speed`` needs both times."""
     t = _with_boroughs(spark, data_dir, _timed_cab(spark, data_dir))
     names = [b for b, _ in feeds.BOROUGHS]
-    return t.where(
-        (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*names)
-    ).select(
+    same = (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*names)
+    return t.select(
         *MONTH_KEYS,
-        F.col("pu_borough").alias("borough"),
+        F.when(same, F.col("pu_borough")).alias("borough"),
         F.when(F.col("minutes") != 0, F.col("trip_distance") / F.col("minutes")).alias("speed"),
     )
 
 
-def _borough_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cab_months(spark, data_dir).withColumn(
-        "borough", F.explode(F.array(*[F.lit(b) for b, _ in feeds.BOROUGHS]))
+def _borough_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed valid cab trips with both ends in one of the five boroughs."""
+    return _cab_with_boroughs(spark, data_dir).where(F.col("borough").isNotNull())
+
+
+def _with_grid(stats: DataFrame, column: str, values) -> DataFrame:
+    """Feed-months present in ``stats`` crossed with fixed ``values``."""
+    return stats.select(*MONTH_KEYS).distinct().withColumn(
+        column, F.explode(F.array(*[F.lit(v) for v in values]))
     )
 
 
 def median_speed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    med = lower_quantile(_borough_trips(spark, data_dir), [*MONTH_KEYS, "borough"], "speed", 0.5, "median_speed")
-    return _borough_grid(spark, data_dir).join(med, [*MONTH_KEYS, "borough"], "left")
+    """One pass sizes every (feed, month, borough) group and yields the
+    month grid; a second computes the exact medians."""
+    t = _cab_with_boroughs(spark, data_dir)
+    keys = [*MONTH_KEYS, "borough"]
+    stats = t.groupBy(*keys).agg(*group_stats(F.col("speed"))).cache()
+    grid = _with_grid(stats, "borough", [b for b, _ in feeds.BOROUGHS])
+    med = lower_quantile(t.where(F.col("borough").isNotNull()), keys, "speed", 0.5, "median_speed",
+                         stats=stats.where(F.col("borough").isNotNull()))
+    return grid.join(med, keys, "left").select(*keys, "median_speed")
 
 
 def monthly_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,20 +225,32 @@ def speed_by_borough_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    med = approx_quantiles(
-        _borough_trips(spark, data_dir), [*MONTH_KEYS, "borough"], "speed", [0.5], ["median_speed"]
+    t = _cab_with_boroughs(spark, data_dir)
+    keys = [*MONTH_KEYS, "borough"]
+    agg = t.groupBy(*keys).agg(F.percentile_approx("speed", 0.5, 10_000).alias("median_speed"))
+    grid = _with_grid(agg, "borough", [b for b, _ in feeds.BOROUGHS])
+    return grid.join(agg.where(F.col("borough").isNotNull()), keys, "left").select(*keys, "median_speed")
+
+
+def _cab_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid cab trips; ``airport`` named when the trip runs from
+    Midtown to an airport (else NULL), with its pickup hour and minutes."""
+    t = _timed_cab(spark, data_dir)
+    a = common.airport_ids(spark, data_dir)
+    j = t.join(a, t["dolocationid"] == a["airport_id"], "left")
+    from_midtown = F.col("pulocationid").isin(*feeds.MIDTOWN_ZONES)
+    return j.select(
+        *MONTH_KEYS,
+        F.when(from_midtown, F.col("airport")).alias("airport"),
+        F.hour("pickup_datetime").alias("hour"),
+        "minutes",
     )
-    return _borough_grid(spark, data_dir).join(med, [*MONTH_KEYS, "borough"], "left")
 
 
 def _airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed valid cab trips from Midtown to an airport."""
-    t = _timed_cab(spark, data_dir).where(
-        F.col("pulocationid").isin(*feeds.MIDTOWN_ZONES) & F.col("minutes").isNotNull()
-    )
-    a = common.airport_ids(spark, data_dir)
-    return t.join(a, t["dolocationid"] == a["airport_id"]).select(
-        *MONTH_KEYS, "airport", F.hour("pickup_datetime").alias("hour"), "minutes"
+    return _cab_with_airports(spark, data_dir).where(
+        F.col("airport").isNotNull() & F.col("minutes").isNotNull()
     )
 
 
@@ -277,16 +302,16 @@ def approx_airport_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower median Midtown-to-airport minutes per feed, month and airport."""
-    trips = _airport_trips(spark, data_dir)
+    """Lower median Midtown-to-airport minutes per feed, month and airport.
+    One pass gives the month grid, the trip counts and the group sizes."""
+    t = _cab_with_airports(spark, data_dir)
     keys = [*MONTH_KEYS, "airport"]
-    counts = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
-    med = lower_quantile(trips, keys, "minutes", 0.5, "median_minutes")
-    grid = _cab_months(spark, data_dir).withColumn(
-        "airport", F.explode(F.array(*[F.lit(n) for n, _ in feeds.AIRPORTS]))
-    )
+    stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes"))).cache()
+    grid = _with_grid(stats, "airport", [n for n, _ in feeds.AIRPORTS])
+    timed = stats.where(F.col("airport").isNotNull())
+    med = lower_quantile(t.where(F.col("airport").isNotNull()), keys, "minutes", 0.5, "median_minutes", stats=timed)
     return (
-        grid.join(counts, keys, "left")
+        grid.join(timed.select(*keys, F.col("_n").alias("trips")), keys, "left")
         .join(med, keys, "left")
         .select(*keys, F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), "median_minutes")
     )

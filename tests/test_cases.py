@@ -33,6 +33,7 @@ def _cab(spark, rows):
 
 
 def test_cab_dirty_values(spark):
+    # Made-up dirty rows for the test.
     rows = [
         _cab_row(ratecodeid=99),
         _cab_row(payment_type=192),
@@ -65,6 +66,7 @@ def test_hire_dirty_values(spark):
         r.update(kw)
         return tuple(r[f.name] for f in HIRE_SCHEMA.fields)
 
+    # Made-up dirty rows for the test.
     df = spark.createDataFrame(
         [row(sr_flag=2), row(dispatching_base_num="\\N"), row(dispatching_base_num=" b00013 "),
          row(hvfhs_license_num="hv0003"), row(hvfhs_license_num="HV003")],
