@@ -38,8 +38,15 @@ def csv_fields(line: Column | str) -> Column:
 
     Quoted fields lose their enclosing quotes and have doubled quotes
     collapsed; other fields are kept exactly as written, spaces included.
-    Empty fields are empty strings."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_FIELD_PATTERN), 1)
+    Empty fields are empty strings.  Lines without a double quote, nearly
+    all of them, are a plain split; only quoted lines take the field
+    pattern."""
+    s = _col(line)
+    return F.when(s.contains('"'), _quoted_csv_fields(s)).otherwise(F.split(s, ",", -1))
+
+
+def _quoted_csv_fields(s: Column) -> Column:
+    raw = F.regexp_extract_all(F.concat(F.lit(","), s), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
