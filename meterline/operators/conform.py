@@ -128,3 +128,30 @@ def conform(parsed: DataFrame, mapping: Mapping[str, Sequence], registry: Regist
             expr = F.when(pick == k, v) if expr is None else expr.when(pick == k, v)
         outs.append((expr if expr is not None else F.lit(None).cast("string")).alias(target))
     return df.select(*keep, *outs)
+
+
+def mapping_from_config(config: Mapping[str, Sequence[Mapping]], aliases: Mapping[str, str] | None = None
+                        ) -> OrderedDict[str, list]:
+    """A mapping from its JSON form, keeping the target order::
+
+        {"target": [{"type": "column", "content": "name"},
+                    {"type": "function",
+                     "content": {"func_name": "zone", "params": ["lon", "lat"]}}]}
+
+    ``aliases`` renames function names to registry names."""
+    aliases = aliases or {}
+    out: OrderedDict[str, list] = OrderedDict()
+    for target, sources in config.items():
+        resolved: list = []
+        for src in sources:
+            kind = src.get("type")
+            if kind == "column":
+                resolved.append(str(src["content"]).strip().lower())
+            elif kind == "function":
+                body = src["content"]
+                name = aliases.get(body["func_name"], body["func_name"])
+                resolved.append(Derive(name, tuple(str(p).strip().lower() for p in body["params"])))
+            else:
+                raise ValueError(f"unknown source type {kind!r} for {target!r}")
+        out[str(target).strip().lower()] = resolved
+    return out

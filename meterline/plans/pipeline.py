@@ -8,6 +8,7 @@ month and one error log that points at each bad value by file and row.
 
 from __future__ import annotations
 
+import json
 from collections import OrderedDict
 from collections.abc import Mapping, Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline import feeds
 from meterline.operators import typing as typing_ops
-from meterline.operators.conform import Registry
+from meterline.operators.conform import Registry, mapping_from_config
 from meterline.operators.ordinals import row_ordinals
 from meterline.plans import integrate
 from meterline.session import output_path
@@ -92,18 +93,23 @@ def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# A user mapping for any drifting feed: target -> ordered sources, where a
-# source is a header name or a named derivation of several columns.
-EXAMPLE_USER_MAPPING = OrderedDict(
-    [
-        ("pickup_time", ["tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime", "trip_pickup_datetime"]),
-        ("pickup_zone", ["pulocationid", feeds.zone("pickup_longitude", "pickup_latitude"),
-                         feeds.zone("start_lon", "start_lat")]),
-        ("fare", ["fare_amount", "fare_amt"]),
-        ("tip", ["tip_amount", "tip_amt"]),
-        ("paid_by", ["payment_type"]),
-    ]
-)
+# A user mapping for any drifting feed, in its JSON form: target -> ordered
+# sources, each a header name or a named derivation of several columns.
+EXAMPLE_USER_MAPPING_JSON = """
+{
+  "pickup_time": [{"type": "column", "content": "tpep_pickup_datetime"},
+                  {"type": "column", "content": "lpep_pickup_datetime"},
+                  {"type": "column", "content": "pickup_datetime"},
+                  {"type": "column", "content": "trip_pickup_datetime"}],
+  "pickup_zone": [{"type": "column", "content": "pulocationid"},
+                  {"type": "function", "content": {"func_name": "zone", "params": ["pickup_longitude", "pickup_latitude"]}},
+                  {"type": "function", "content": {"func_name": "zone", "params": ["start_lon", "start_lat"]}}],
+  "fare": [{"type": "column", "content": "fare_amount"}, {"type": "column", "content": "fare_amt"}],
+  "tip": [{"type": "column", "content": "tip_amount"}, {"type": "column", "content": "tip_amt"}],
+  "paid_by": [{"type": "column", "content": "payment_type"}]
+}
+"""
+EXAMPLE_USER_MAPPING = mapping_from_config(json.loads(EXAMPLE_USER_MAPPING_JSON, object_pairs_hook=OrderedDict))
 
 
 def conform_with_mapping(spark: SparkSession, data_dir: str, mapping: Mapping[str, Sequence],

@@ -248,3 +248,20 @@ def test_trip_zones_match_brute_force(spark, sf_mid):
             assert got == (min(hits) if hits else None), (lon, lat, got, hits)
             checked += 1
     assert checked > 100
+
+
+def test_mapping_from_config_and_unknown_derivation(spark, sf_small):
+    import json
+    from collections import OrderedDict
+
+    from meterline.operators.conform import mapping_from_config
+    from meterline.plans import pipeline
+
+    m = mapping_from_config(json.loads(pipeline.EXAMPLE_USER_MAPPING_JSON, object_pairs_hook=OrderedDict))
+    assert list(m) == ["pickup_time", "pickup_zone", "fare", "tip", "paid_by"]
+    assert m["pickup_zone"][1] == feeds.Derive("zone", ("pickup_longitude", "pickup_latitude"))
+    df = pipeline.conform_with_user_mapping(spark, sf_small)
+    assert df.where(F.col("pickup_time").isNull()).count() == 0
+    bad = mapping_from_config({"z": [{"type": "function", "content": {"func_name": "nope", "params": ["a"]}}]})
+    with pytest.raises(KeyError):
+        pipeline.conform_with_mapping(spark, sf_small, bad, "yellow")
