@@ -51,7 +51,6 @@ def monthly_figures(spark: SparkSession, data_dir: str, include_hire: bool = Tru
         F.sum("seconds").alias("_seconds"),
         F.count_if(timed).alias("timed_trips"),
         F.sum(F.coalesce(F.col("tip_amount"), F.lit(0).cast("decimal(18,2)"))).alias("_tips"),
-        F.max(F.col("receipt").isNotNull()).alias("_is_cab"),
     )
     cab_row = F.col("dataset").isin(*feeds.CAB_FEEDS)
     receipts = F.col("_receipts").cast("double")
