@@ -60,3 +60,10 @@ def test_fixed_grids(spark, sf_small):
     assert set(per.values()) == {24}
     shares = prof.groupBy("dataset").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
+
+
+def test_command_line_runs_a_job(spark, sf_small, capsys):
+    from meterline.__main__ import main
+
+    assert main(["named_zone_ids", sf_small, "--show", "0"]) == 0
+    assert int(capsys.readouterr().out.strip().splitlines()[-1]) > 0
