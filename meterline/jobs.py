@@ -17,7 +17,7 @@ _MODULES = (catalog, integrate, metrics, pipeline, quality, trips, streams, raw_
 # Public functions of the plan modules that take (spark, data_dir) and return
 # a DataFrame are jobs; helpers start with an underscore or take other inputs.
 _HELPERS = {
-    "catalog", "file_catalog", "schema_history", "zone_grid", "grid_key", "conform_lines", "integrated",
+    "catalog", "file_catalog", "schema_history", "schemas", "file_schemas", "zone_grid", "grid_key", "conform_lines", "integrated",
     "integrated_table_path", "integrate_feed_files", "trip_zone_points", "monthly_figures", "median_speed_rows",
     "airport_travel_time_rows", "conformed_errors", "conform_with_mapping", "validation_errors",
     "monthly_count_stream", "error_stream", "quarantined_trips", "ingest_summary", "conformed_rows",

@@ -45,6 +45,23 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_catalog(tables.trip_lines(spark, data_dir))
 
 
+def file_schemas(lines: DataFrame) -> DataFrame:
+    """``file, dataset, month, schema`` from header lines only: the
+    ``line_no = 0`` filter reaches the Parquet reader, so jobs about headers
+    never read the data lines."""
+    h = lines.where(F.col("line_no") == 0).groupBy("file_path").agg(F.max("line").alias("_header"))
+    return h.select(
+        F.col("file_path").alias("file"),
+        files.file_dataset("file_path").alias("dataset"),
+        files.file_month("file_path").alias("month"),
+        text.header_names("_header").alias("schema"),
+    )
+
+
+def schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_schemas(tables.trip_lines(spark, data_dir))
+
+
 def build_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file catalog, stored as a table."""
     return store(catalog(spark, data_dir), output_path(spark, data_dir, "file_catalog"))
@@ -131,19 +148,19 @@ def schema_history(c: DataFrame) -> DataFrame:
 def feed_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the header names added and removed from one file to the
     next (files ordered by month, then path); stored as a table."""
-    h = schema_history(catalog(spark, data_dir))
+    h = schema_history(schemas(spark, data_dir))
     return store(h, output_path(spark, data_dir, "feed_schema_history"))
 
 
 def schema_change_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files where a feed's header gained or lost a name."""
-    h = schema_history(catalog(spark, data_dir))
+    h = schema_history(schemas(spark, data_dir))
     return h.where((F.size("added") + F.size("removed")) > 0)
 
 
 def header_layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct header layout per feed with its months and file count."""
-    return catalog(spark, data_dir).groupBy("dataset", "schema").agg(
+    return schemas(spark, data_dir).groupBy("dataset", "schema").agg(
         F.count(F.lit(1)).alias("files"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
     )
 
@@ -153,7 +170,7 @@ def unmapped_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     used = spark.createDataFrame(
         [(ds, n) for ds, m in feeds.MAPPINGS.items() for n in feeds.used_names(m)], "dataset string, name string"
     )
-    names = catalog(spark, data_dir).select(
+    names = schemas(spark, data_dir).select(
         "dataset", "file", "month", F.explode(F.array_distinct("schema")).alias("name")
     )
     unused = names.join(F.broadcast(used), ["dataset", "name"], "left_anti")

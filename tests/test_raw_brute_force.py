@@ -120,3 +120,20 @@ def test_catalog_describe(spark, raw):
             for stat, w in want.items():
                 g = got[(scope, m, stat)]
                 assert (g is None and w is None) or g == pytest.approx(w, rel=1e-9), (scope, m, stat)
+
+
+def test_unmapped_header_columns(spark, raw):
+    d, _, _, norm, _ = raw
+    import re
+
+    want = {}
+    for f, names in norm.items():
+        m = re.search(r"([^/]*)_tripdata_([0-9]{4}-[0-9]{2})[^/]*$", f)
+        ds, month = m.group(1), m.group(2)
+        used = set(feeds.used_names(feeds.MAPPINGS[ds])) if ds in feeds.MAPPINGS else set()
+        for n in set(names) - used:
+            files, lo, hi = want.get((ds, n), (0, month, month))
+            want[(ds, n)] = (files + 1, min(lo, month), max(hi, month))
+    got = {(r.dataset, r.name): (r.files, r.first_month, r.last_month)
+           for r in catalog.unmapped_header_columns(spark, d).collect()}
+    assert got == want
