@@ -165,13 +165,6 @@ def _timed_cab(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.withColumn("minutes", F.col("seconds").cast("double") / F.lit(60.0))
 
 
-def _cab_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed-months having a valid cab trip (the row grid of monthly outputs)."""
-    return trip_ops.valid_cab(common.cab(spark, data_dir)).select(
-        F.col("feed").alias("dataset"), "month"
-    ).distinct()
-
-
 def _cab_with_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid cab trips; ``borough`` is the common borough of both ends
     when it is one of the five (else NULL); ``speed`` needs both times."""
