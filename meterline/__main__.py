@@ -11,6 +11,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from meterline.jobs import registry
+from meterline.session import apply_scale_settings
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -21,6 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--show", type=int, default=20, help="rows to print (0: only count)")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"meterline-{args.job}").getOrCreate()
+    apply_scale_settings(spark)
     df = jobs[args.job](spark, args.data_dir)
     if args.show > 0:
         df.show(args.show, truncate=False)

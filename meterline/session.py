@@ -63,3 +63,33 @@ def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
     root = _strip_slash(conf) if conf else output_root(spark) + "/_checkpoints"
     sink = hashlib.sha1(output_root(spark).encode()).hexdigest()[:8]
     return "/".join([root, "streams", sink, data_tag(data_dir), name])
+
+
+# Settings these jobs are designed around at cluster scale.  They are SQL
+# settings a running session accepts; `apply_scale_settings` only fills in
+# those the session has not set, so a cluster's own choices win.
+SCALE_SETTINGS = {
+    # Re-plan at runtime: coalesce small shuffle partitions, split skewed
+    # ones in joins and rebalanced writes.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Large scan splits; many row groups per file still split further.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Predicates and nested-field pruning reach the Parquet reader.
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> dict[str, str]:
+    """Set each scale setting the session leaves unset; returns what was set."""
+    applied = {}
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) is not None or not spark.conf.isModifiable(key):
+            continue
+        spark.conf.set(key, value)
+        applied[key] = value
+    return applied

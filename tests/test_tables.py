@@ -67,3 +67,20 @@ def test_command_line_runs_a_job(spark, sf_small, capsys):
 
     assert main(["named_zone_ids", sf_small, "--show", "0"]) == 0
     assert int(capsys.readouterr().out.strip().splitlines()[-1]) > 0
+
+
+def test_scale_settings_keep_explicit_choices(spark):
+    from meterline.session import SCALE_SETTINGS, apply_scale_settings
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "32m")
+    try:
+        applied = apply_scale_settings(spark)
+        assert key not in applied and spark.conf.get(key) == "32m"
+        assert set(applied) <= set(SCALE_SETTINGS)
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
