@@ -93,10 +93,10 @@ def named_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct dispatching bases per for-hire feed and month
-    (HyperLogLog++, 2% relative standard deviation)."""
+    (HyperLogLog++, 0.5% relative standard deviation; one sketch of 64 KB per feed and month)."""
     v = trip_ops.valid_hire(common.hire(spark, data_dir))
     return v.groupBy(F.col("feed").alias("dataset"), "month").agg(
-        F.approx_count_distinct(F.upper("dispatching_base_num"), 0.02).alias("bases")
+        F.approx_count_distinct(F.upper("dispatching_base_num"), 0.005).alias("bases")
     )
 
 
