@@ -31,13 +31,11 @@ def file_month(path: Column | str) -> Column:
 def month_start(month: Column | str) -> Column:
     """First instant of a ``YYYY-MM`` month as ``timestamp_ntz``."""
     m = _col(month)
-    return F.make_timestamp_ntz(
-        F.substring(m, 1, 4).cast("int"),
-        F.substring(m, 6, 2).cast("int"),
-        F.lit(1),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
+    y = F.substring(m, 1, 4).try_cast("int")
+    mm = F.substring(m, 6, 2).try_cast("int")
+    return F.when(
+        y.isNotNull() & mm.between(1, 12),
+        F.make_timestamp_ntz(y, mm, F.lit(1), F.lit(0), F.lit(0), F.lit(0)),
     )
 
 

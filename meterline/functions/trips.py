@@ -39,8 +39,9 @@ def pickup_hour(pickup: Column | str = "pickup_datetime") -> Column:
 
 
 def as_money(c: Column | str) -> Column:
-    """A dollar amount as exact cents, rounded half away from zero."""
-    return _col(c).cast(MONEY)
+    """A dollar amount as exact cents, rounded half away from zero; NULL for
+    an amount too large for the type rather than a failed job."""
+    return _col(c).try_cast(MONEY)
 
 
 def receipt(feed: Column | str = "feed", parts: Sequence[str] = RECEIPT_PARTS,
@@ -58,7 +59,7 @@ def receipt(feed: Column | str = "feed", parts: Sequence[str] = RECEIPT_PARTS,
         green = term if green is None else green + term
     if green is not None:
         total = total + F.when(_col(feed) == "green", green).otherwise(F.lit(0).cast(MONEY))
-    return total.cast(MONEY)
+    return total.try_cast(MONEY)
 
 
 def speed(distance: Column | str = "trip_distance", minutes: Column | str = "minutes") -> Column:

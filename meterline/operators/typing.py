@@ -72,7 +72,7 @@ def valid_typed(t: DataFrame, feed: str) -> DataFrame:
     rules = feeds.conformed_rules(feed)
     ok = t.where(_failure_count(rules) == 0)
     return ok.select(
-        *[F.col(c).cast(MONEY).alias(c) if c in feeds.MONEY_COLUMNS else F.col(c) for c in t.columns if c != "_text"]
+        *[F.col(c).try_cast(MONEY).alias(c) if c in feeds.MONEY_COLUMNS else F.col(c) for c in t.columns if c != "_text"]
     )
 
 
