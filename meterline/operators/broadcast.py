@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.session import session_key
+
 # Default bound on rows of a broadcast side.  Dimension rows here are a few
 # hundred bytes, so this keeps a broadcast well under 100 MB.
 DEFAULT_MAX_ROWS = 200_000
 
-_known_counts: dict[tuple[int, str], int] = {}
+_known_counts: dict[tuple[str, str], int] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, key: str | None = None) -> DataFrame:
@@ -24,9 +26,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, key: str
     dimension table path) so that its count is taken once."""
     n = None
     if key is not None:
-        n = _known_counts.get((id(df.sparkSession), key))
+        n = _known_counts.get((session_key(df.sparkSession), key))
     if n is None:
         n = df.count()
         if key is not None:
-            _known_counts[(id(df.sparkSession), key)] = n
+            _known_counts[(session_key(df.sparkSession), key)] = n
     return F.broadcast(df) if n <= max_rows else df

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.session import session_key
+
 from meterline.functions.projection import ZONE_PROJECTION, LambertConic, reproject_rings
 
 DEFAULT_CELL = 0.01  # degrees
@@ -26,7 +28,7 @@ EDGE_EPS = 1e-12  # distance under which a point counts as on an edge
 MAX_GRID_ROWS = 2_000_000
 MAX_GRID_EDGES = 4_000_000
 
-_grid_sizes: dict[tuple[int, str], tuple[int, int]] = {}
+_grid_sizes: dict[tuple[str, str], tuple[int, int]] = {}
 
 
 def grid_edges(cands: Column) -> Column:
@@ -43,12 +45,12 @@ def broadcast_grid(grid: DataFrame, key: str | None = None, max_rows: int = MAX_
     under their bounds (counted once per ``key``); otherwise the grid is
     joined by shuffling on the cell keys, where adaptive execution can split
     a hot cell."""
-    size = _grid_sizes.get((id(grid.sparkSession), key)) if key else None
+    size = _grid_sizes.get((session_key(grid.sparkSession), key)) if key else None
     if size is None:
         r = grid.agg(F.count(F.lit(1)).alias("n"), F.sum(grid_edges(F.col("cands"))).alias("e")).first()
         size = (int(r["n"]), int(r["e"] or 0))
         if key:
-            _grid_sizes[(id(grid.sparkSession), key)] = size
+            _grid_sizes[(session_key(grid.sparkSession), key)] = size
     return F.broadcast(grid) if size[0] <= max_rows and size[1] <= max_edges else grid
 
 

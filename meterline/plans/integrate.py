@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from meterline import feeds
 from meterline.operators import conform as conform_ops
 from meterline.operators import zones as zone_ops
-from meterline.session import output_path
+from meterline.session import output_path, session_key
 from meterline.sources import raw_lines, tables
 from meterline.sources.sinks import read_table_like, store, write_table
 
-_grids: dict[tuple[int, str, float], DataFrame] = {}
+_grids: dict[tuple[str, str, float], DataFrame] = {}
 
 
 def grid_key(data_dir: str, cell: float = zone_ops.DEFAULT_CELL) -> str:
@@ -32,7 +32,7 @@ def grid_key(data_dir: str, cell: float = zone_ops.DEFAULT_CELL) -> str:
 def zone_grid(spark: SparkSession, data_dir: str, cell: float = zone_ops.DEFAULT_CELL) -> DataFrame:
     """The zone grid of a data folder's polygons.  It is small and reused by
     both trip ends of every job in the session, so it is cached once."""
-    key = (id(spark), tables.table_path(data_dir, tables.ZONE_SHAPES), cell)
+    key = (session_key(spark), tables.table_path(data_dir, tables.ZONE_SHAPES), cell)
     if key not in _grids:
         shapes = zone_ops.reproject_shapes(tables.zone_shapes(spark, data_dir))
         _grids[key] = zone_ops.zone_grid(shapes, cell).cache()

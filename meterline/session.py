@@ -21,6 +21,11 @@ def _strip_slash(path: str) -> str:
     return path[:-1] if path.endswith("/") and len(path) > 1 else path
 
 
+def session_key(spark: SparkSession) -> str:
+    """Identifies one running application, for per-session caches."""
+    return spark.sparkContext.applicationId
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
