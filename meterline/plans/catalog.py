@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline import feeds
 from meterline.functions import files, text
+from meterline.operators.distinct import repeat_counts
 from meterline.operators.ordinals import row_ordinals
 from meterline.session import output_path
 from meterline.sources import raw_lines, tables
@@ -217,9 +218,10 @@ def ragged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(n < F.col("header_fields")).alias("short_lines"),
         F.count_if(n > F.col("header_fields")).alias("long_lines"),
         F.count_if(F.col("text").contains('"')).alias("quoted_lines"),
-        F.count_distinct("text").alias("_distinct"),
     )
-    out = headers.join(per_file, "file_path", "left")
+    # Distinct line texts per file without shuffling every text.
+    distinct = repeat_counts(d, ["file_path"], ["text"]).select("file_path", F.col("distinct_rows").alias("_distinct"))
+    out = headers.join(per_file, "file_path", "left").join(distinct, "file_path", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "file_path", "dataset", "month", "header_fields",

@@ -265,3 +265,18 @@ def test_mapping_from_config_and_unknown_derivation(spark, sf_small):
     bad = mapping_from_config({"z": [{"type": "function", "content": {"func_name": "nope", "params": ["a"]}}]})
     with pytest.raises(KeyError):
         pipeline.conform_with_mapping(spark, sf_small, bad, "yellow")
+
+
+def test_repeat_counts_settles_hash_collisions(spark, monkeypatch):
+    """With every row hashed alike, the exact regrouping alone decides."""
+    from meterline.operators import distinct
+
+    rows = [("a", 1, None), ("a", 1, None), ("a", 2, None), ("a", None, 1), ("a", None, 1), ("a", None, 1),
+            ("b", 1, 1)]
+    df = spark.createDataFrame(rows, "g string, x int, y int")
+    want = {"a": (6, 3, 2), "b": (1, 1, 0)}
+    got = {r.g: (r.rows, r.distinct_rows, r.repeated_groups) for r in distinct.repeat_counts(df, ["g"], ["g", "x", "y"]).collect()}
+    assert got == want
+    monkeypatch.setattr(distinct, "_row_hash", lambda cols: F.lit(0).cast("long"))
+    got = {r.g: (r.rows, r.distinct_rows, r.repeated_groups) for r in distinct.repeat_counts(df, ["g"], ["g", "x", "y"]).collect()}
+    assert got == want

@@ -96,6 +96,10 @@ def test_header_and_ragged_reports(spark, raw):
         assert (r.header_fields, r.data_lines) == (hf, len(rows))
         assert r.short_lines == sum(len(v) < hf for _, v in rows)
         assert r.long_lines == sum(len(v) > hf for _, v in rows)
+        texts = [(l[:-1] if l.endswith("\r") else l) for g, n, l in lines
+                 if g == f and n > 0 and (l[:-1] if l.endswith("\r") else l) != ""]
+        assert r.quoted_lines == sum('"' in t for t in texts)
+        assert r.repeated_lines == len(texts) - len(set(texts))
 
 
 def test_catalog_describe(spark, raw):
