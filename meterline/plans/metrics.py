@@ -23,7 +23,7 @@ from meterline.sources.sinks import store, write_json_documents
 MONTH_KEYS = ("dataset", "month")
 
 
-def _with_boroughs(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
+def with_boroughs(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
     pu = common.zone_boroughs(spark, data_dir, "pu")
     do = common.zone_boroughs(spark, data_dir, "do")
     return (
@@ -40,7 +40,7 @@ def monthly_figures(spark: SparkSession, data_dir: str, include_hire: bool = Tru
     trips = trip_ops.cab_trip_view(cab)
     if include_hire:
         trips = trips.unionByName(trip_ops.hire_trip_view(common.hire(spark, data_dir)))
-    trips = _with_boroughs(spark, data_dir, trips)
+    trips = with_boroughs(spark, data_dir, trips)
     intra = (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*feeds.INTRA_BOROUGHS)
     timed = F.col("seconds").isNotNull()
     agg = trips.groupBy(*MONTH_KEYS).agg(
@@ -168,7 +168,7 @@ def _timed_cab(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cab_with_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid cab trips; ``borough`` is the common borough of both ends
     when it is one of the five (else NULL); ``speed`` needs both times."""
-    t = _with_boroughs(spark, data_dir, _timed_cab(spark, data_dir))
+    t = with_boroughs(spark, data_dir, _timed_cab(spark, data_dir))
     names = [b for b, _ in feeds.BOROUGHS]
     same = (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*names)
     return t.select(

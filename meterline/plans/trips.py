@@ -11,7 +11,7 @@ from meterline.functions import trips as trip_fn
 from meterline.operators import trips as trip_ops
 from meterline.plans import common
 from meterline.plans.reference_sql import VALID_CAB, VALID_HIRE, VALID_TRIPS
-from meterline.plans.metrics import _with_boroughs
+from meterline.plans.metrics import with_boroughs
 
 
 def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_borough_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips starting and ending in the same one of the five boroughs."""
-    t = _with_boroughs(spark, data_dir, _valid_trips(spark, data_dir))
+    t = with_boroughs(spark, data_dir, _valid_trips(spark, data_dir))
     names = [b for b, _ in feeds.BOROUGHS]
     return t.where((F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*names)).select(
         "dataset", "source_file", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid",
@@ -55,7 +55,7 @@ def zone_monthly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips per pickup and dropoff borough, feed and month."""
-    t = _with_boroughs(spark, data_dir, _valid_trips(spark, data_dir))
+    t = with_boroughs(spark, data_dir, _valid_trips(spark, data_dir))
     return t.groupBy(
         "dataset", "month", F.col("pu_borough").alias("pickup_borough"), F.col("do_borough").alias("dropoff_borough")
     ).agg(F.count(F.lit(1)).alias("trips"))
