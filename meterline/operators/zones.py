@@ -72,7 +72,9 @@ def _edges(ring: Column) -> Column:
 
 
 def zone_grid(shapes_ll: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """``cx, cy, cands`` with ``cands: array<struct<zone_id, outer, holes>>``."""
+    """``cx, cy, cands, inside_min``: the boundary parts meeting each cell
+    (``array<struct<zone_id, outer, holes>>``) and the lowest id of the parts
+    covering the whole cell."""
     c = F.lit(cell)
     base = shapes_ll.where(F.size("rings") > 0).select(
         "zone_id",
@@ -98,6 +100,15 @@ def zone_grid(shapes_ll: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
             & (F.greatest(e["x1"], e["x2"]) >= x0)
         )
 
+    x1 = (F.col("cx") + 1) * c + margin
+
+    def meets_box(e: Column) -> Column:
+        # The edge's bounding box reaches the cell (with its margin).
+        return (
+            (F.greatest(e["x1"], e["x2"]) >= x0) & (F.least(e["x1"], e["x2"]) <= x1)
+            & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)
+        )
+
     clipped = cells.select(
         "cx", "cy", "zone_id",
         F.filter(F.col("edge_rings")[0], relevant).alias("outer"),
@@ -107,8 +118,19 @@ def zone_grid(shapes_ll: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
             lambda r: F.size(r) > 0,
         ).alias("holes"),
     ).where(F.size("outer") > 0)
-    return clipped.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("zone_id", "outer", "holes")).alias("cands")
+    # A part whose boundary stays clear of the cell holds all of the cell or
+    # none of it; its centre decides which.  Parts holding the whole cell
+    # are summarised by their lowest id; parts holding none of it are dropped.
+    k = F.struct("zone_id", "outer", "holes")
+    touches = F.exists("outer", meets_box) | F.exists("holes", lambda h: F.exists(h, meets_box))
+    centre_in = _holds(k, (F.col("cx") + 0.5) * c, (F.col("cy") + 0.5) * c)
+    classified = clipped.select(
+        "cx", "cy", "zone_id", "outer", "holes",
+        F.when(touches, F.lit("edge")).when(centre_in, F.lit("inside")).otherwise(F.lit("outside")).alias("kind"),
+    ).where(F.col("kind") != "outside")
+    return classified.groupBy("cx", "cy").agg(
+        F.collect_list(F.when(F.col("kind") == "edge", F.struct("zone_id", "outer", "holes"))).alias("cands"),
+        F.min(F.when(F.col("kind") == "inside", F.col("zone_id"))).alias("inside_min"),
     )
 
 
@@ -137,15 +159,23 @@ def _inside_ring(edges: Column, px: Column, py: Column) -> Column:
     return (F.size(F.filter(edges, lambda e: _crosses(e, px, py))) % 2) == 1
 
 
-def _zone_of(cands: Column, px: Column, py: Column) -> Column:
-    def holds(k: Column) -> Column:
-        in_outer = _inside_ring(k["outer"], px, py) & ~F.exists(k["outer"], lambda e: _on_edge(e, px, py))
-        in_hole = F.exists(
-            k["holes"], lambda h: _inside_ring(h, px, py) | F.exists(h, lambda e: _on_edge(e, px, py))
-        )
-        return in_outer & ~in_hole
+def _holds(k: Column, px: Column, py: Column) -> Column:
+    """Strictly inside the outer ring and neither inside nor on a hole."""
+    in_outer = _inside_ring(k["outer"], px, py) & ~F.exists(k["outer"], lambda e: _on_edge(e, px, py))
+    in_hole = F.exists(
+        k["holes"], lambda h: _inside_ring(h, px, py) | F.exists(h, lambda e: _on_edge(e, px, py))
+    )
+    return in_outer & ~in_hole
+
 
-    return F.array_min(F.transform(F.filter(cands, holds), lambda k: k["zone_id"]))
+def _zone_of(cands: Column, inside_min: Column, px: Column, py: Column) -> Column:
+    """Lowest id among the parts wholly covering the cell and the boundary
+    parts holding the point; boundary parts are only tested when one of them
+    could have a lower id than a covering part."""
+    touch_min = F.array_min(F.transform(cands, lambda k: k["zone_id"]))
+    tested = F.array_min(F.transform(F.filter(cands, lambda k: _holds(k, px, py)), lambda k: k["zone_id"]))
+    settled = inside_min.isNotNull() & (touch_min.isNull() | (inside_min < touch_min))
+    return F.when(settled, inside_min).otherwise(F.least(inside_min, tested))
 
 
 # A plain decimal number, optionally signed, with an optional exponent.
@@ -177,7 +207,8 @@ def assign_zone(df: DataFrame, lon: str, lat: str, out: str, grid: DataFrame,
     checked once."""
     tag = f"_{out}"
     g = broadcast_grid(grid, grid_key).select(
-        F.col("cx").alias(f"{tag}_cx"), F.col("cy").alias(f"{tag}_cy"), F.col("cands").alias(f"{tag}_cands")
+        F.col("cx").alias(f"{tag}_cx"), F.col("cy").alias(f"{tag}_cy"), F.col("cands").alias(f"{tag}_cands"),
+        F.col("inside_min").alias(f"{tag}_inside"),
     )
     cx, cy = point_cell(F.col(lon), F.col(lat), cell)
     with_cell = df.withColumn(f"{tag}_pcx", cx).withColumn(f"{tag}_pcy", cy)
@@ -187,8 +218,9 @@ def assign_zone(df: DataFrame, lon: str, lat: str, out: str, grid: DataFrame,
         "left",
     )
     zone = F.when(
-        F.col(f"{tag}_cands").isNotNull(), _zone_of(F.col(f"{tag}_cands"), F.col(lon), F.col(lat))
+        F.col(f"{tag}_cands").isNotNull(),
+        _zone_of(F.col(f"{tag}_cands"), F.col(f"{tag}_inside"), F.col(lon), F.col(lat)),
     )
     return joined.withColumn(out, zone).drop(
-        f"{tag}_cx", f"{tag}_cy", f"{tag}_cands", f"{tag}_pcx", f"{tag}_pcy"
+        f"{tag}_cx", f"{tag}_cy", f"{tag}_cands", f"{tag}_inside", f"{tag}_pcx", f"{tag}_pcy"
     )
