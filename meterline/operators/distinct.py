@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.broadcast import bounded_broadcast
+from meterline.session import checkpoint_root
 
 MAX_BROADCAST_HASHES = 2_000_000
 
@@ -31,20 +32,34 @@ def _row_hash(cols: Sequence[str]) -> Column:
 def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Sequence[str]) -> DataFrame:
     """Per group: ``rows``, ``distinct_rows`` and ``repeated_groups`` (rows
     with at least one exact copy, counted once), rows being equal when every
-    column of ``row_cols`` is equal (NULLs equal)."""
+    column of ``row_cols`` is equal (NULLs equal).
+
+    One checkpointed aggregation folds every hash seen once into a single
+    row per group and keeps each repeated hash as its own row; that small
+    result is broadcast (after a size check) to pick the candidate rows for
+    the exact regrouping."""
     g = [F.col(c) if isinstance(c, str) else c for c in groups]
     keyed = df.select(*[c.alias(f"_g{i}") for i, c in enumerate(g)], *row_cols, _row_hash(row_cols).alias("_h"))
     gk = [f"_g{i}" for i in range(len(g))]
     by_hash = keyed.groupBy(*gk, "_h").agg(F.count(F.lit(1)).alias("_n"))
-    singles = by_hash.where(F.col("_n") == 1).select(*gk, F.lit(1).cast("long").alias("_n"))
-    repeated_hashes = by_hash.where(F.col("_n") > 1).select(*gk, "_h")
+    folded = by_hash.groupBy(*gk, F.when(F.col("_n") > 1, F.col("_h")).alias("_rh")).agg(
+        F.sum("_n").cast("long").alias("_rows"), F.count(F.lit(1)).alias("_hashes")
+    )
+    checkpoint_root(df.sparkSession)
+    folded = folded.checkpoint(eager=True)
+    singles = folded.where(F.col("_rh").isNull()).select(*gk, F.col("_rows"), F.col("_hashes"),
+                                                       F.lit(0).cast("long").alias("_reps"))
+    repeated_hashes = folded.where(F.col("_rh").isNotNull()).select(*gk, F.col("_rh").alias("_h"))
     candidates = keyed.join(bounded_broadcast(repeated_hashes, MAX_BROADCAST_HASHES), [*gk, "_h"], "left_semi")
-    exact = candidates.groupBy(*gk, "_h", *row_cols).agg(F.count(F.lit(1)).alias("_n")).select(*gk, "_n")
-    both = singles.unionByName(exact)
-    out = both.groupBy(*gk).agg(
-        F.sum("_n").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_n") > 1).alias("repeated_groups"),
+    exact = candidates.groupBy(*gk, "_h", *row_cols).agg(F.count(F.lit(1)).alias("_n")).groupBy(*gk).agg(
+        F.sum("_n").cast("long").alias("_rows"),
+        F.count(F.lit(1)).alias("_hashes"),
+        F.count_if(F.col("_n") > 1).alias("_reps"),
+    )
+    out = singles.unionByName(exact).groupBy(*gk).agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.sum("_hashes").cast("long").alias("distinct_rows"),
+        F.sum("_reps").cast("long").alias("repeated_groups"),
     )
     names = df.select(*g).columns
     return out.select(*[F.col(k).alias(n) for k, n in zip(gk, names)], "rows", "distinct_rows", "repeated_groups")
