@@ -19,6 +19,14 @@ from meterline.operators.broadcast import bounded_broadcast
 from meterline.session import checkpoint_root
 
 MAX_BROADCAST_HASHES = 2_000_000
+# Below this estimated input size, one shuffle of whole rows is cheaper than
+# the two scans of the hash-first path.
+HASH_FIRST_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _row_hash(cols: Sequence[str]) -> Column:
@@ -29,7 +37,8 @@ def _row_hash(cols: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Sequence[str]) -> DataFrame:
+def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Sequence[str],
+                  hash_first_min_bytes: int = HASH_FIRST_MIN_BYTES) -> DataFrame:
     """Per group: ``rows``, ``distinct_rows`` and ``repeated_groups`` (rows
     with at least one exact copy, counted once), rows being equal when every
     column of ``row_cols`` is equal (NULLs equal).
@@ -37,8 +46,11 @@ def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Seque
     One checkpointed aggregation folds every hash seen once into a single
     row per group and keeps each repeated hash as its own row; that small
     result is broadcast (after a size check) to pick the candidate rows for
-    the exact regrouping."""
+    the exact regrouping.  Inputs estimated below ``hash_first_min_bytes``
+    are grouped on whole rows in one shuffle instead."""
     g = [F.col(c) if isinstance(c, str) else c for c in groups]
+    if estimated_bytes(df) < hash_first_min_bytes:
+        return _whole_row_counts(df, g, row_cols)
     keyed = df.select(*[c.alias(f"_g{i}") for i, c in enumerate(g)], *row_cols, _row_hash(row_cols).alias("_h"))
     gk = [f"_g{i}" for i in range(len(g))]
     by_hash = keyed.groupBy(*gk, "_h").agg(F.count(F.lit(1)).alias("_n"))
@@ -63,3 +75,16 @@ def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Seque
     )
     names = df.select(*g).columns
     return out.select(*[F.col(k).alias(n) for k, n in zip(gk, names)], "rows", "distinct_rows", "repeated_groups")
+
+
+def _whole_row_counts(df: DataFrame, g: Sequence[Column], row_cols: Sequence[str]) -> DataFrame:
+    keyed = df.select(*[c.alias(f"_g{i}") for i, c in enumerate(g)], *row_cols)
+    gk = [f"_g{i}" for i in range(len(g))]
+    counted = keyed.groupBy(*gk, *row_cols).agg(F.count(F.lit(1)).alias("_n"))
+    out = counted.groupBy(*gk).agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("_n") > 1).alias("repeated_groups"),
+    )
+    names = df.select(*g).columns
+    return out.select(*[F.col(k).alias(n) for k, n in zip(gk, names)], "rows", "distinct_rows", "repeated_groups")

@@ -275,8 +275,12 @@ def test_repeat_counts_settles_hash_collisions(spark, monkeypatch):
             ("b", 1, 1)]
     df = spark.createDataFrame(rows, "g string, x int, y int")
     want = {"a": (6, 3, 2), "b": (1, 1, 0)}
-    got = {r.g: (r.rows, r.distinct_rows, r.repeated_groups) for r in distinct.repeat_counts(df, ["g"], ["g", "x", "y"]).collect()}
-    assert got == want
+
+    def run(min_bytes):
+        out = distinct.repeat_counts(df, ["g"], ["g", "x", "y"], hash_first_min_bytes=min_bytes)
+        return {r.g: (r.rows, r.distinct_rows, r.repeated_groups) for r in out.collect()}
+
+    assert run(1 << 40) == want  # whole-row grouping
+    assert run(0) == want  # hash-first path
     monkeypatch.setattr(distinct, "_row_hash", lambda cols: F.lit(0).cast("long"))
-    got = {r.g: (r.rows, r.distinct_rows, r.repeated_groups) for r in distinct.repeat_counts(df, ["g"], ["g", "x", "y"]).collect()}
-    assert got == want
+    assert run(0) == want

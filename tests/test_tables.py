@@ -84,3 +84,14 @@ def test_scale_settings_keep_explicit_choices(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+def test_duplicate_report_same_on_both_paths(spark, sf_small, monkeypatch):
+    from meterline.operators import distinct
+
+    def snap():
+        return sorted(tuple(r) for r in quality.duplicate_trip_report(spark, sf_small).collect())
+
+    small = snap()
+    monkeypatch.setattr(distinct, "HASH_FIRST_MIN_BYTES", 0)
+    assert snap() == small
