@@ -32,3 +32,31 @@ def row_ordinals(df: DataFrame, file_col: str, order_col: str, out: str = "row",
         .withColumn(out, (F.col("_before") + F.col("_rank")).cast("long"))
         .drop("_blk", "_before", "_rank")
     )
+
+
+def ordinals_of(lines: DataFrame, targets: DataFrame, file_col: str, order_col: str, out: str = "row",
+                block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``file, order, out`` for the ``targets`` rows only: their position
+    among all ``lines`` of their files.
+
+    Only files holding a target are read; block totals come from a partial
+    count, and the ranking window runs over the blocks holding a target
+    alone, so locating a few bad rows never ranks a whole table.  ``targets``
+    should be materialized (it is used three times)."""
+    from meterline.operators.broadcast import bounded_broadcast
+
+    blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
+    t = targets.select(file_col, order_col).distinct().withColumn("_blk", blk)
+    files = bounded_broadcast(t.select(file_col).distinct())
+    blocks = bounded_broadcast(t.select(file_col, "_blk").distinct())
+    l = lines.select(file_col, order_col).join(files, file_col, "left_semi").withColumn("_blk", blk)
+    counts = l.groupBy(file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(file_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(file_col, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    rank = Window.partitionBy(file_col, "_blk").orderBy(order_col)
+    ranked = l.join(blocks, [file_col, "_blk"], "left_semi").withColumn("_rank", F.row_number().over(rank) - 1)
+    return (
+        t.join(ranked, [file_col, "_blk", order_col])
+        .join(offsets, [file_col, "_blk"])
+        .select(file_col, order_col, (F.col("_before") + F.col("_rank")).cast("long").alias(out))
+    )

@@ -18,46 +18,51 @@ from pyspark.sql import functions as F
 from meterline import feeds
 from meterline.operators import typing as typing_ops
 from meterline.operators.conform import Registry, mapping_from_config
-from meterline.operators.ordinals import row_ordinals
+from meterline.operators.ordinals import ordinals_of
 from meterline.plans import integrate
-from meterline.session import output_path
+from meterline.session import checkpoint_root, output_path
 from meterline.sources import raw_lines, tables
 from meterline.sources.sinks import read_table_like, store, write_table
 
 LOG_COLUMNS = ("dataset", "file", "row", "column", "value", "rule")
 
 
-def _ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = raw_lines.data_lines(tables.trip_lines(spark, data_dir)).select("file_path", "line_no")
-    return row_ordinals(d, "file_path", "line_no", "row")
+def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_lines.data_lines(tables.trip_lines(spark, data_dir)).select("file_path", "line_no")
 
 
-def conformed_errors(spark: SparkSession, data_dir: str, conformed: DataFrame, feed: str,
-                     ordinals: DataFrame) -> DataFrame:
+def conformed_errors(conformed: DataFrame, feed: str) -> DataFrame:
+    """``dataset, file, line_no, column, value, rule`` of conformed text."""
     t = typing_ops.typed(conformed, feed)
     errs = typing_ops.typed_errors(t, feed, [F.col("source_file").alias("file"), "line_no"])
-    o = ordinals.select(F.col("file_path").alias("file"), "line_no", "row")
-    return errs.join(o, ["file", "line_no"]).select(F.lit(feed).alias("dataset"), "file", "row", "column",
-                                                    "value", "rule")
+    return errs.select(F.lit(feed).alias("dataset"), "file", "line_no", "column", "value", "rule")
+
+
+def locate(spark: SparkSession, data_dir: str, errors: DataFrame) -> DataFrame:
+    """Replace each entry's line number by its 0-based data-row number in its
+    file.  The entries are checkpointed first; only blocks of lines holding
+    an entry are ranked."""
+    checkpoint_root(spark)
+    errors = errors.checkpoint(eager=True)
+    rows = ordinals_of(_data_lines(spark, data_dir), errors.select(F.col("file").alias("file_path"), "line_no"),
+                       "file_path", "line_no", "row")
+    return errors.join(rows.withColumnRenamed("file_path", "file"), ["file", "line_no"]).select(*LOG_COLUMNS)
 
 
 def validate_integrated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed checks of the conformed rows of every feed, with each failing
     value located by file and 0-based data-row number."""
-    ordinals = _ordinals(spark, data_dir)
-    parts = [conformed_errors(spark, data_dir, integrate.integrated(spark, data_dir, f), f, ordinals)
-             for f in feeds.FEEDS]
+    parts = [conformed_errors(integrate.integrated(spark, data_dir, f), f) for f in feeds.FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return locate(spark, data_dir, out)
 
 
 def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of all four feeds to stored conformed tables, clean typed
     trips per feed and one error log; returns per feed and month the rows
     conformed, kept and rejected and the failing values."""
-    ordinals = _ordinals(spark, data_dir)
     summaries = []
     log_path = output_path(spark, data_dir, "raw_to_clean", "error_log")
     logs = []
@@ -67,7 +72,7 @@ def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         t = typing_ops.typed(stored, feed)
         clean = store(typing_ops.valid_typed(t, feed), output_path(spark, data_dir, "raw_to_clean", f"clean_{feed}"),
                       ("month",))
-        logs.append(conformed_errors(spark, data_dir, stored, feed, ordinals))
+        logs.append(conformed_errors(stored, feed))
         rows = stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
         kept = clean.groupBy("month").agg(F.count(F.lit(1)).alias("kept"))
         summaries.append(
@@ -79,6 +84,7 @@ def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     log = logs[0]
     for x in logs[1:]:
         log = log.unionByName(x)
+    log = locate(spark, data_dir, log)
     write_table(log, log_path, ("dataset",))
     stored_log = read_table_like(log, log_path)
     per_month = stored_log.select("dataset", "file", "column").withColumn(

@@ -284,3 +284,29 @@ def test_repeat_counts_settles_hash_collisions(spark, monkeypatch):
     assert run(0) == want  # hash-first path
     monkeypatch.setattr(distinct, "_row_hash", lambda cols: F.lit(0).cast("long"))
     assert run(0) == want
+
+
+def test_ordinals_of_targets_only(spark):
+    from meterline.operators.ordinals import ordinals_of
+
+    data = [("a", n) for n in (1, 2, 4, 5, 6, 9, 10, 11)] + [("b", n) for n in (3, 7)] + [("c", 1)]
+    lines = spark.createDataFrame(data, "file_path string, line_no long")
+    targets = spark.createDataFrame([("a", 9), ("a", 2), ("b", 7)], "file_path string, line_no long")
+    got = {(r.file_path, r.line_no): r.row for r in ordinals_of(lines, targets, "file_path", "line_no", block_size=3).collect()}
+    assert got == {("a", 9): 5, ("a", 2): 1, ("b", 7): 1}
+
+
+def test_error_rows_point_at_data_rows(spark, sf_small):
+    from meterline.plans import catalog, pipeline
+
+    from meterline.plans import integrate
+
+    log = pipeline.validate_integrated_lines(spark, sf_small)
+    assert log.columns == ["dataset", "file", "row", "column", "value", "rule"]
+    row_of = {(r.file_path, r.line_no): r.row for r in catalog.file_row_ordinals(spark, sf_small).collect()}
+    want = []
+    for f in feeds.FEEDS:
+        for r in pipeline.conformed_errors(integrate.integrated(spark, sf_small, f), f).collect():
+            want.append((r.dataset, r.file, row_of[(r.file, r.line_no)], r.column, r.value, r.rule))
+    got = [tuple(r) for r in log.collect()]
+    assert want and sorted(got) == sorted(want)
