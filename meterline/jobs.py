@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "monthly_trip_count": metrics.monthly_trip_count,
     "named_zone_ids": trips.named_zone_ids,
     "parse_raw_lines": catalog.parse_raw_lines,
+    "payment_type_mix": trips.payment_type_mix,
     "ragged_line_report": catalog.ragged_line_report,
     "raw_to_clean_trips": pipeline.raw_to_clean_trips,
     "redo_month_partition": integrate.redo_month_partition,

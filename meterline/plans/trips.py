@@ -100,6 +100,24 @@ def approx_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cab feed, month and payment type (NULL its own group): valid
+    trips, their share of the month, and the average tip (missing as zero).
+    Tips are mostly recorded for card payments, which is why the monthly
+    average tip runs over all payment types."""
+    v = trip_ops.valid_cab(common.cab(spark, data_dir))
+    counts = v.groupBy(F.col("feed").alias("dataset"), "month", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.coalesce(trip_fn.as_money("tip_amount"), F.lit(0).cast(trip_fn.MONEY))).alias("_tips"),
+    )
+    w = Window.partitionBy("dataset", "month")
+    return counts.select(
+        "dataset", "month", "payment_type", "trips",
+        (F.col("trips") / F.sum("trips").over(w)).alias("share"),
+        (F.col("_tips").cast("double") / F.col("trips")).alias("avg_tip"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB
 SAME_BOROUGH_TRIPS_SQL = f"""
 SELECT t.dataset, t.source_file, t.pickup_datetime, t.dropoff_datetime, t.pulocationid, t.dolocationid, pz.borough
@@ -145,3 +163,10 @@ FROM d CROSS JOIN range(24) h(hour) LEFT JOIN c ON c.dataset = d.dataset AND c.h
 NAMED_ZONE_IDS_SQL = """
 SELECT zone, min(location_id) AS location_id, count(*) AS ids FROM taxi_zones WHERE zone IS NOT NULL GROUP BY zone
 """
+
+PAYMENT_TYPE_MIX_SQL = f"""
+SELECT feed AS dataset, month, payment_type, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY feed, month) AS share,
+       sum(coalesce(tip_amount, 0)) / count(*) AS avg_tip
+FROM ({VALID_CAB}) GROUP BY 1, 2, 3
+"""
