@@ -211,7 +211,8 @@ def ragged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path", "dataset", "month", F.size(F.split("header_line", ",")).cast("int").alias("header_fields")
     )
     d = raw_lines.data_lines(lines)
-    joined = d.join(raw_lines.broadcast_headers(headers.select("file_path", "header_fields")), "file_path")
+    key = f"headers|{tables.table_path(data_dir, tables.TRIP_LINES)}|all"
+    joined = d.join(raw_lines.broadcast_headers(headers.select("file_path", "header_fields"), key), "file_path")
     n = F.size(text.csv_fields("text"))
     per_file = joined.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -241,7 +242,8 @@ def file_row_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line split into CSV fields next to its file's header."""
-    p = raw_lines.parsed_lines(tables.trip_lines(spark, data_dir))
+    key = f"headers|{tables.table_path(data_dir, tables.TRIP_LINES)}|all"
+    p = raw_lines.parsed_lines(tables.trip_lines(spark, data_dir), size_key=key)
     return p.select("file_path", "line_no", "header", "fields")
 
 

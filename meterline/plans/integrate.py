@@ -58,6 +58,7 @@ def conform_lines(
     mapping: Mapping[str, Sequence],
     registry: conform_ops.Registry = DEFAULT_REGISTRY,
     headers: DataFrame | None = None,
+    size_key: str | None = None,
 ) -> DataFrame:
     """``source_file, line_no, month`` and the mapping's targets (as text)
     for every data line of ``lines``.  ``headers`` (one row per file, as
@@ -66,7 +67,7 @@ def conform_lines(
     if headers is None:
         headers = raw_lines.file_headers(lines)
     headers = conform_ops.resolve(headers, mapping)
-    parsed = raw_lines.parsed_lines(lines, headers)
+    parsed = raw_lines.parsed_lines(lines, headers, size_key)
     needs_zone = any(isinstance(s, feeds.Derive) for srcs in mapping.values() for s in srcs)
     context = {"zone_grid": zone_grid(spark, data_dir), "grid_key": grid_key(data_dir)} if needs_zone else {}
     return conform_ops.conform(
@@ -82,7 +83,8 @@ def integrated(spark: SparkSession, data_dir: str, feed: str, month: str | None
     if targets is not None:
         mapping = OrderedDict((t, mapping[t]) for t in targets)
     lines = raw_lines.for_feed(tables.trip_lines(spark, data_dir), feed, month)
-    return conform_lines(spark, data_dir, lines, mapping)
+    key = f"headers|{tables.table_path(data_dir, tables.TRIP_LINES)}|{feed}|{month}"
+    return conform_lines(spark, data_dir, lines, mapping, size_key=key)
 
 
 def integrated_table_path(spark: SparkSession, data_dir: str, feed: str) -> str:
@@ -143,7 +145,7 @@ def trip_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(raw_lines.files.file_dataset("file_path").isin(*feeds.CAB_FEEDS))
     headers = conform_ops.resolve(raw_lines.file_headers(lines), ZONE_MAPPING)
     headers = headers.where((F.col("_pick_pickup") > 0) | (F.col("_pick_dropoff") > 0))
-    parsed = raw_lines.parsed_lines(lines, headers)
+    parsed = raw_lines.parsed_lines(lines, headers, f"headers|{tables.table_path(data_dir, tables.TRIP_LINES)}|coords")
     cols = {}
     for end, derives in ZONE_MAPPING.items():
         pick = F.col(f"_pick_{end}")

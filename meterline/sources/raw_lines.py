@@ -48,11 +48,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_headers(headers: DataFrame) -> DataFrame:
-    return bounded_broadcast(headers, MAX_BROADCAST_FILES)
+def broadcast_headers(headers: DataFrame, size_key: str | None = None) -> DataFrame:
+    """The header table, broadcast when its file count is under the bound.
+    ``size_key`` names a header table of an input that does not change
+    within the session, so its size is checked once."""
+    return bounded_broadcast(headers, MAX_BROADCAST_FILES, key=size_key)
 
 
-def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def parsed_lines(lines: DataFrame, headers: DataFrame | None = None, size_key: str | None = None) -> DataFrame:
     """``file_path, line_no, dataset, month, header, fields`` per data line.
 
     ``headers`` may carry extra per-file columns (for example a resolved
@@ -60,5 +63,5 @@ def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     if headers is None:
         headers = file_headers(lines)
     d = spread(data_lines(lines))
-    joined = d.join(broadcast_headers(headers.drop("header_line")), "file_path")
+    joined = d.join(broadcast_headers(headers.drop("header_line"), size_key), "file_path")
     return joined.withColumn("fields", text.csv_fields("text")).drop("text")
