@@ -80,6 +80,7 @@ JOBS: dict[str, Job] = {
     "unmapped_header_columns": catalog.unmapped_header_columns,
     "validate_integrated_lines": pipeline.validate_integrated_lines,
     "zone_monthly_pickups": trips.zone_monthly_pickups,
+    "zone_pair_travel_time": metrics.zone_pair_travel_time,
 }
 
 

@@ -309,6 +309,23 @@ def airport_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PAIR_KEYS = ("dataset", "month", "pulocationid", "dolocationid")
+
+
+def zone_pair_travel_time(spark: SparkSession, data_dir: str, min_trips: int = 5) -> DataFrame:
+    """Exact lower median minutes of timed valid cab trips per pickup and
+    dropoff zone pair, feed and month, for pairs with at least ``min_trips``
+    trips.  One pass sizes the pairs, one computes the medians."""
+    t = _timed_cab(spark, data_dir).where(
+        F.col("minutes").isNotNull() & F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
+    )
+    keys = list(PAIR_KEYS)
+    stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes")))
+    med = lower_quantile(t, keys, "minutes", 0.5, "median_minutes", stats=stats)
+    counts = stats.where(F.col("_n") >= min_trips).select(*keys, F.col("_n").alias("trips"))
+    return counts.join(med, keys).select(*keys, "trips", "median_minutes")
+
+
 def approx_trip_minute_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _timed_cab(spark, data_dir).where(F.col("minutes").isNotNull())
     return approx_quantiles(t, MONTH_KEYS, "minutes", [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
@@ -396,3 +413,11 @@ med AS (SELECT dataset, month, airport, count(*) AS trips, quantile_disc(minutes
 SELECT g.dataset, g.month, g.airport, coalesce(m.trips, 0) AS trips, m.median_minutes
 FROM grid g LEFT JOIN med m USING (dataset, month, airport)
 """
+
+ZONE_PAIR_TRAVEL_TIME_SQL = f"""
+SELECT feed AS dataset, month, pulocationid, dolocationid, count(*) AS trips,
+       quantile_disc(minutes, 0.5) AS median_minutes
+FROM ({VALID_CAB})
+WHERE minutes IS NOT NULL AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 5
+"""
