@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.cross_entropy import cross_entropy_difference
 from meterline.llm.decontamination import benchmark_overlaps
 from meterline.llm.host_quality import MEASURES, judge_documents
+from meterline.llm.license_notices import NAMES, find_notices
 from meterline.llm.mixing import mix_sources
 from meterline.llm.near_duplicates import near_duplicate_classes
+from meterline.llm.passage_classifier import score_documents
 from meterline.llm.repeated_passages import remove_repeated_passages
+from meterline.llm.site_templates import extract_main_text
+from meterline.llm.url_filter import Rule, judge_urls
 from meterline.llm.words import words
 from meterline.sources.tables import read_table
 
+URL_RULES = (
+    Rule("com/", "allow"),
+    Rule("example.com/en/", "block"),
+    Rule("www.example.com/en/", "allow"),
+    Rule("net/es/", "block"),
+    Rule("net/fr/", "block"),
+)
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item or a long stretch of one."""
@@ -42,3 +55,50 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document resembles the good documents than the corpus."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted quality of every document; a third is held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    known = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_documents(read_table(spark, data_dir, "documents"), known, "quality")
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its URL."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    found = find_notices(read_table(spark, data_dir, "documents"))
+    named = F.filter("places", lambda p: (p["edits"] == 0) & p["phrase"].isin(*NAMES))
+
+    def joined(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    first = F.transform(named, lambda p: p["first_word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
+    )

@@ -44,7 +44,7 @@ class _Edges:
         self.n_words = len(hashes)
         self.edge = window_hashes(hashes, width)
         n = len(self.edge)
-        seed = (width + 1) // 2
+        seed = max(1, width * 3 // 10)
         self.anchor = _sliding_min(mix(window_hashes(hashes, seed)), width - seed + 1)[:n]
         self.starts = np.flatnonzero(np.concatenate([[True], self.anchor[1:] != self.anchor[:-1]])) if n else np.empty(0, int)
         self.lengths = np.diff(np.append(self.starts, n))
@@ -91,11 +91,11 @@ def remove_repeated_passages(
     key = free_name(docs, "told_id")
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def told(items: DataFrame, *names: str) -> DataFrame:
-        """The texts, each with the lists of what its document was told."""
+    def told(texts: DataFrame, items: DataFrame, *names: str) -> DataFrame:
+        """``texts``, each with the lists of what its document was told."""
         lists = items.groupBy("id").agg(*[F.collect_list(n).alias(free_name(docs, n)) for n in names])
         lists = lists.withColumnRenamed("id", key)
-        return docs.join(lists, docs[id_col] == lists[key], "left").drop(key)
+        return texts.join(lists, texts[id_col] == lists[key], "left").drop(key)
 
     def emit(source: DataFrame, rows: Callable, columns: list[str], *names: str) -> DataFrame:
         """Distinct ``columns`` hashes that each document puts forward."""
@@ -108,25 +108,21 @@ def remove_repeated_passages(
     lone = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("id")).where("n = 1")
     lone = lone.select("id", F.col("anchor").alias("lone"))
 
-    paths = emit(told(lone, "lone"), _paths, ["path", "path_b", "anchor"], "lone")
+    paths = emit(told(docs, lone, "lone"), _paths, ["path", "path_b", "anchor"], "lone")
     first = paths.groupBy("anchor", "path", "path_b").agg(F.min("id").alias("id"))
     straight = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("id"), F.max("path").alias("path"))
     straight = straight.where("n = 1").select("id", F.lit(None).cast("long").alias("held"), F.col("path").alias("straight"))
     held = first.select("id", F.col("path").alias("held"), F.lit(None).cast("long").alias("straight"))
     path_news = held.union(straight)
 
-    edges = emit(told(path_news, "held", "straight"), _forked_edges, ["edge", "edge_b"], "held", "straight")
+    edges = emit(told(docs, path_news, "held", "straight"), _forked_edges, ["edge", "edge_b"], "held", "straight")
     earliest = edges.groupBy("edge", "edge_b").agg(F.min("id").alias("id")).select("id", F.col("edge").alias("earliest"))
 
     empty = F.lit(None).cast("long")
-    news = (
-        lone.select("id", "lone", empty.alias("straight"), empty.alias("earliest"))
-        .union(straight.select("id", empty, "straight", empty))
-        .union(earliest.select("id", empty, empty, "earliest"))
-    )
+    news = straight.select("id", "straight", empty.alias("earliest")).union(earliest.select("id", empty, "earliest"))
     lists = [free_name(docs, n) for n in ("lone", "straight", "earliest")]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return told(news, "lone", "straight", "earliest").mapInArrow(
+    return told(told(docs, lone, "lone"), news, "straight", "earliest").mapInArrow(
         _cutter(width, id_col, text_col, lists), f"{fields}, n_words long, n_removed long"
     )
 
