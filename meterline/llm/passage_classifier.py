@@ -144,7 +144,7 @@ def score_documents(
 
     truth = np.array([r["label"] for r in rows])
     model, constant = None, float(truth.mean()) if len(truth) else 0.5
-    if 0 < constant < 1:
+    if len(truth) and 0 < constant < 1:
         bags = [np.frombuffer(r["features"], np.float32).reshape(-1, FEATURES) for r in rows]
         features, starts = np.concatenate(bags), np.cumsum([0, *[len(b) for b in bags[:-1]]])
         model = AttentionModel(features).fit(features, starts, truth)
