@@ -161,8 +161,8 @@ CAB_RULES: tuple[Rule, ...] = (
 )
 
 # Base licence: B + 5 digits; high-volume company licence: HV + 4 digits.
-BASE_PATTERN = "^[Bb][0-9]{5}$"
-LICENSE_PATTERN = "^[Hh][Vv][0-9]{4}$"
+BASE_PATTERN = "^[Bb][0-9]{5}\\z"
+LICENSE_PATTERN = "^[Hh][Vv][0-9]{4}\\z"
 
 HIRE_RULES: tuple[Rule, ...] = (
     pattern("hvfhs_license_num", LICENSE_PATTERN),

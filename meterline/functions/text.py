@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # One CSV field, introduced by a comma (a comma is put in front of the line):
 # either a double-quoted run in which "" stands for one quote and commas are
 # kept, or plain text up to the next comma.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'^"([\s\S]*)"$'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
+_QUOTED = r'^"([\s\S]*)"\z'
 
 
 def _col(c: Column | str) -> Column:

@@ -38,7 +38,7 @@ def _row_hash(cols: Sequence[str]) -> Column:
 
 
 def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Sequence[str],
-                  hash_first_min_bytes: int = HASH_FIRST_MIN_BYTES) -> DataFrame:
+                  hash_first_min_bytes: int | None = None) -> DataFrame:
     """Per group: ``rows``, ``distinct_rows`` and ``repeated_groups`` (rows
     with at least one exact copy, counted once), rows being equal when every
     column of ``row_cols`` is equal (NULLs equal).
@@ -49,6 +49,8 @@ def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Seque
     the exact regrouping.  Inputs estimated below ``hash_first_min_bytes``
     are grouped on whole rows in one shuffle instead."""
     g = [F.col(c) if isinstance(c, str) else c for c in groups]
+    if hash_first_min_bytes is None:
+        hash_first_min_bytes = HASH_FIRST_MIN_BYTES
     if estimated_bytes(df) < hash_first_min_bytes:
         return _whole_row_counts(df, g, row_cols)
     keyed = df.select(*[c.alias(f"_g{i}") for i, c in enumerate(g)], *row_cols, _row_hash(row_cols).alias("_h"))
@@ -61,8 +63,11 @@ def repeat_counts(df: DataFrame, groups: Sequence[Column | str], row_cols: Seque
     folded = folded.checkpoint(eager=True)
     singles = folded.where(F.col("_rh").isNull()).select(*gk, F.col("_rows"), F.col("_hashes"),
                                                        F.lit(0).cast("long").alias("_reps"))
-    repeated_hashes = folded.where(F.col("_rh").isNotNull()).select(*gk, F.col("_rh").alias("_h"))
-    candidates = keyed.join(bounded_broadcast(repeated_hashes, MAX_BROADCAST_HASHES), [*gk, "_h"], "left_semi")
+    repeated_hashes = folded.where(F.col("_rh").isNotNull()).select(*[F.col(k).alias(f"_r{k}") for k in gk], "_rh")
+    same = [F.col(k).eqNullSafe(F.col(f"_r{k}")) for k in gk]
+    candidates = keyed.join(
+        bounded_broadcast(repeated_hashes, MAX_BROADCAST_HASHES), [F.col("_h") == F.col("_rh"), *same], "left_semi"
+    )
     exact = candidates.groupBy(*gk, "_h", *row_cols).agg(F.count(F.lit(1)).alias("_n")).groupBy(*gk).agg(
         F.sum("_n").cast("long").alias("_rows"),
         F.count(F.lit(1)).alias("_hashes"),

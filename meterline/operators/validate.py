@@ -45,7 +45,7 @@ class Rule:
                 cond = cond & (c <= F.lit(self.high))
             return cond
         if self.kind == "non_negative":
-            return c >= F.lit(0)
+            return (c >= F.lit(0)) & ~F.isnan(c)  # NaN sorts above every number
         if self.kind == "pattern":
             return c.rlike(self.pattern)
         if self.kind == "datetime":

@@ -58,7 +58,6 @@ def conform_lines(
     mapping: Mapping[str, Sequence],
     registry: conform_ops.Registry = DEFAULT_REGISTRY,
     headers: DataFrame | None = None,
-    size_key: str | None = None,
 ) -> DataFrame:
     """``source_file, line_no, month`` and the mapping's targets (as text)
     for every data line of ``lines``.  ``headers`` (one row per file, as
@@ -67,7 +66,7 @@ def conform_lines(
     if headers is None:
         headers = raw_lines.file_headers(lines)
     headers = conform_ops.resolve(headers, mapping)
-    parsed = raw_lines.parsed_lines(lines, headers, size_key)
+    parsed = raw_lines.parsed_lines(lines, headers)
     needs_zone = any(isinstance(s, feeds.Derive) for srcs in mapping.values() for s in srcs)
     context = {"zone_grid": zone_grid(spark, data_dir), "grid_key": grid_key(data_dir)} if needs_zone else {}
     return conform_ops.conform(
@@ -83,8 +82,7 @@ def integrated(spark: SparkSession, data_dir: str, feed: str, month: str | None
     if targets is not None:
         mapping = OrderedDict((t, mapping[t]) for t in targets)
     lines = raw_lines.for_feed(tables.trip_lines(spark, data_dir), feed, month)
-    key = f"headers|{tables.table_path(data_dir, tables.TRIP_LINES)}|{feed}|{month}"
-    return conform_lines(spark, data_dir, lines, mapping, size_key=key)
+    return conform_lines(spark, data_dir, lines, mapping)
 
 
 def integrated_table_path(spark: SparkSession, data_dir: str, feed: str) -> str:
@@ -92,10 +90,10 @@ def integrated_table_path(spark: SparkSession, data_dir: str, feed: str) -> str:
 
 
 def integrate_feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Conform every file of a feed and store it partitioned by month.  Only
-    the months present are replaced (dynamic partition overwrite)."""
+    """Conform every file of a feed and store it partitioned by month.  The
+    whole table is replaced, so months whose files are gone leave it."""
     df = integrated(spark, data_dir, feed)
-    return store(df, integrated_table_path(spark, data_dir, feed), ("month",), dynamic=True)
+    return store(df, integrated_table_path(spark, data_dir, feed), ("month",))
 
 
 def integrate_fhv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +143,7 @@ def trip_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(raw_lines.files.file_dataset("file_path").isin(*feeds.CAB_FEEDS))
     headers = conform_ops.resolve(raw_lines.file_headers(lines), ZONE_MAPPING)
     headers = headers.where((F.col("_pick_pickup") > 0) | (F.col("_pick_dropoff") > 0))
-    parsed = raw_lines.parsed_lines(lines, headers, f"headers|{tables.table_path(data_dir, tables.TRIP_LINES)}|coords")
+    parsed = raw_lines.parsed_lines(lines, headers)
     cols = {}
     for end, derives in ZONE_MAPPING.items():
         pick = F.col(f"_pick_{end}")
@@ -172,9 +170,9 @@ def legacy_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     p = trip_zone_points(spark, data_dir)
     return p.groupBy("file_path", "dataset", "month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count("pickup_lon").alias("pickup_points"),
+        F.count_if(F.col("pickup_lon").isNotNull() & F.col("pickup_lat").isNotNull()).alias("pickup_points"),
         F.count("pickup_zone").alias("pickup_zoned"),
-        F.count("dropoff_lon").alias("dropoff_points"),
+        F.count_if(F.col("dropoff_lon").isNotNull() & F.col("dropoff_lat").isNotNull()).alias("dropoff_points"),
         F.count("dropoff_zone").alias("dropoff_zoned"),
     )
 
@@ -203,5 +201,7 @@ def integrated_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     counts = parts[0].unionByName(parts[1]).groupBy("dataset", "column", "value").agg(F.count(F.lit(1)).alias("rows"))
     d = F.col("value").try_cast("decimal(38,9)")
-    as_int = F.when(d == F.floor(d), d.try_cast("int"))
+    # The type rounds to nine decimals, so a longer fraction is told by its text.
+    fraction = F.col("value").rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\z")
+    as_int = F.when((d == F.floor(d)) & ~fraction, d.try_cast("int"))
     return counts.withColumn("as_int", as_int.cast("int"))

@@ -17,7 +17,7 @@ from meterline.operators import trips as trip_ops
 from meterline.operators.quantiles import approx_quantiles, group_stats, lower_quantile
 from meterline.plans import common
 from meterline.plans.reference_sql import VALID_CAB, VALID_TRIPS
-from meterline.session import output_path
+from meterline.session import checkpoint_root, output_path
 from meterline.sources.sinks import store, write_json_documents
 
 MONTH_KEYS = ("dataset", "month")
@@ -33,19 +33,25 @@ def with_boroughs(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataF
     )
 
 
-def monthly_figures(spark: SparkSession, data_dir: str, include_hire: bool = True) -> DataFrame:
+def monthly_figures(
+    spark: SparkSession, data_dir: str, include_hire: bool = True, include_boroughs: bool = True
+) -> DataFrame:
     """``dataset, month`` with every monthly figure; one row per feed and
-    month having a valid trip.  Money figures are NULL for hire feeds."""
+    month having a valid trip.  Money figures are NULL for hire feeds, trips
+    within a borough without ``include_boroughs``, which saves the zone joins."""
     cab = common.cab(spark, data_dir)
     trips = trip_ops.cab_trip_view(cab)
     if include_hire:
         trips = trips.unionByName(trip_ops.hire_trip_view(common.hire(spark, data_dir)))
-    trips = with_boroughs(spark, data_dir, trips)
-    intra = (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*feeds.INTRA_BOROUGHS)
+    intra_count = F.lit(None).cast("long")
+    if include_boroughs:
+        trips = with_boroughs(spark, data_dir, trips)
+        intra = (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*feeds.INTRA_BOROUGHS)
+        intra_count = F.count_if(F.coalesce(intra, F.lit(False)))
     timed = F.col("seconds").isNotNull()
     agg = trips.groupBy(*MONTH_KEYS).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.count_if(F.coalesce(intra, F.lit(False))).alias("intra_borough_trips"),
+        intra_count.alias("intra_borough_trips"),
         F.sum("receipt").alias("_receipts"),
         F.sum(F.when(timed, F.col("receipt"))).alias("_timed_receipts"),
         F.sum("seconds").alias("_seconds"),
@@ -75,7 +81,7 @@ def _series(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Dat
 
 def monthly_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips per feed and month."""
-    df = monthly_figures(spark, data_dir).select(*MONTH_KEYS, "trips")
+    df = monthly_figures(spark, data_dir, include_boroughs=False).select(*MONTH_KEYS, "trips")
     return _series(spark, data_dir, "monthly_trip_count", df)
 
 
@@ -86,20 +92,20 @@ def monthly_intra_borough_trips(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_total_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = monthly_figures(spark, data_dir, include_hire=False).select(*MONTH_KEYS, "total_receipts")
+    df = monthly_figures(spark, data_dir, include_hire=False, include_boroughs=False).select(*MONTH_KEYS, "total_receipts")
     return _series(spark, data_dir, "monthly_total_receipts", df)
 
 
 def monthly_avg_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts divided by all valid trips of the month."""
-    df = monthly_figures(spark, data_dir, include_hire=False).select(*MONTH_KEYS, "avg_receipt")
+    df = monthly_figures(spark, data_dir, include_hire=False, include_boroughs=False).select(*MONTH_KEYS, "avg_receipt")
     return _series(spark, data_dir, "monthly_avg_receipt", df)
 
 
 def monthly_cost_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts of timed trips over their total minutes (a ratio of sums)."""
     df = (
-        monthly_figures(spark, data_dir, include_hire=False)
+        monthly_figures(spark, data_dir, include_hire=False, include_boroughs=False)
         .where(F.col("timed_trips") > 0)
         .select(*MONTH_KEYS, "cost_per_minute")
     )
@@ -108,7 +114,7 @@ def monthly_cost_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_avg_tip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips (missing as zero) divided by all valid trips, any payment type."""
-    df = monthly_figures(spark, data_dir, include_hire=False).select(*MONTH_KEYS, "avg_tip")
+    df = monthly_figures(spark, data_dir, include_hire=False, include_boroughs=False).select(*MONTH_KEYS, "avg_tip")
     return _series(spark, data_dir, "monthly_avg_tip", df)
 
 
@@ -195,7 +201,8 @@ def median_speed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     month grid; a second computes the exact medians."""
     t = _cab_with_boroughs(spark, data_dir)
     keys = [*MONTH_KEYS, "borough"]
-    stats = t.groupBy(*keys).agg(*group_stats(F.col("speed"))).cache()
+    checkpoint_root(spark)
+    stats = t.groupBy(*keys).agg(*group_stats(F.col("speed"))).checkpoint()
     grid = _with_grid(stats, "borough", [b for b, _ in feeds.BOROUGHS])
     med = lower_quantile(t.where(F.col("borough").isNotNull()), keys, "speed", 0.5, "median_speed",
                          stats=stats.where(F.col("borough").isNotNull()))
@@ -241,8 +248,12 @@ def _cab_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed valid cab trips from Midtown to an airport."""
-    return _cab_with_airports(spark, data_dir).where(
-        F.col("airport").isNotNull() & F.col("minutes").isNotNull()
+    t = _timed_cab(spark, data_dir).where(F.col("pulocationid").isin(*feeds.MIDTOWN_ZONES))
+    a = common.airport_ids(spark, data_dir)
+    return (
+        t.join(a, t["dolocationid"] == a["airport_id"])
+        .where(F.col("minutes").isNotNull())
+        .select(*MONTH_KEYS, "airport", F.hour("pickup_datetime").alias("hour"), "minutes")
     )
 
 
@@ -298,7 +309,8 @@ def airport_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass gives the month grid, the trip counts and the group sizes."""
     t = _cab_with_airports(spark, data_dir)
     keys = [*MONTH_KEYS, "airport"]
-    stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes"))).cache()
+    checkpoint_root(spark)
+    stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes"))).checkpoint()
     grid = _with_grid(stats, "airport", [n for n, _ in feeds.AIRPORTS])
     timed = stats.where(F.col("airport").isNotNull())
     med = lower_quantile(t.where(F.col("airport").isNotNull()), keys, "minutes", 0.5, "median_minutes", stats=timed)
@@ -312,17 +324,17 @@ def airport_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_KEYS = ("dataset", "month", "pulocationid", "dolocationid")
 
 
-def zone_pair_travel_time(spark: SparkSession, data_dir: str, min_trips: int = 5) -> DataFrame:
+def zone_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lower median minutes of timed valid cab trips per pickup and
-    dropoff zone pair, feed and month, for pairs with at least ``min_trips``
-    trips.  One pass sizes the pairs, one computes the medians."""
+    dropoff zone pair, feed and month, with their trips.
+    One pass sizes the pairs, one computes the medians."""
     t = _timed_cab(spark, data_dir).where(
         F.col("minutes").isNotNull() & F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
     )
     keys = list(PAIR_KEYS)
     stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes")))
     med = lower_quantile(t, keys, "minutes", 0.5, "median_minutes", stats=stats)
-    counts = stats.where(F.col("_n") >= min_trips).select(*keys, F.col("_n").alias("trips"))
+    counts = stats.where(F.col("_n") > 0).select(*keys, F.col("_n").alias("trips"))
     return counts.join(med, keys).select(*keys, "trips", "median_minutes")
 
 
@@ -419,5 +431,5 @@ SELECT feed AS dataset, month, pulocationid, dolocationid, count(*) AS trips,
        quantile_disc(minutes, 0.5) AS median_minutes
 FROM ({VALID_CAB})
 WHERE minutes IS NOT NULL AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
-GROUP BY ALL HAVING count(*) >= 5
+GROUP BY ALL
 """

@@ -48,20 +48,31 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_headers(headers: DataFrame, size_key: str | None = None) -> DataFrame:
+def broadcast_headers(headers: DataFrame) -> DataFrame:
     """The header table, broadcast when its file count is under the bound.
-    ``size_key`` names a header table of an input that does not change
-    within the session, so its size is checked once."""
-    return bounded_broadcast(headers, MAX_BROADCAST_FILES, key=size_key)
+    Files keep landing, so they are counted each time; that reads header
+    lines only."""
+    return bounded_broadcast(headers, MAX_BROADCAST_FILES)
 
 
-def parsed_lines(lines: DataFrame, headers: DataFrame | None = None, size_key: str | None = None) -> DataFrame:
+def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """``file_path, line_no, dataset, month, header, fields`` per data line.
 
     ``headers`` may carry extra per-file columns (for example a resolved
-    mapping); they are joined onto every data line."""
-    if headers is None:
-        headers = file_headers(lines)
+    mapping); they are joined onto every data line, and lines of other files
+    are left out.  Without ``headers``, lines of a file that has no header yet
+    are kept with a NULL header."""
     d = spread(data_lines(lines))
-    joined = d.join(broadcast_headers(headers.drop("header_line"), size_key), "file_path")
+    if headers is not None:
+        joined = d.join(broadcast_headers(headers.drop("header_line")), "file_path")
+    else:
+        names = file_headers(lines).select("file_path", "header")
+        joined = d.join(broadcast_headers(names), "file_path", "left").select(
+            "file_path",
+            "line_no",
+            "text",
+            files.file_dataset("file_path").alias("dataset"),
+            files.file_month("file_path").alias("month"),
+            "header",
+        )
     return joined.withColumn("fields", text.csv_fields("text")).drop("text")
