@@ -83,7 +83,7 @@ def _grams(text: str | None) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram counts of groups of texts."""
     for batch in batches:
-        for some in _pieces(batch, 4_000_000):
+        for some in _pieces(batch, 500_000):
             found = [_grams(t) for t in some.column("text").to_pylist()]
             wanted = np.repeat(np.array(some.column("in_target").to_pylist(), dtype=bool), [len(g) for g in found])
             grams, where = np.unique(np.concatenate(found), return_inverse=True)
@@ -105,10 +105,12 @@ def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 def _scorer(grams: np.ndarray, losses: np.ndarray) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_grams(t) for t in batch.column("text").to_pylist()]
-            scores = [float(losses[np.searchsorted(grams, g)].mean(dtype=float)) if len(g) else None for g in found]
-            sizes = pa.array([len(g) for g in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, pa.array(scores, pa.float64())], ["id", "n_chars", "score"])
+            scores, sizes = [], []
+            for text in batch.column("text").to_pylist():  # one text's trigrams at a time
+                found = _grams(text)
+                sizes.append(len(found))
+                scores.append(float(losses[np.searchsorted(grams, found)].mean(dtype=float)) if len(found) else None)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(scores, pa.float64())], ["id", "n_chars", "score"])
 
     return score
 
