@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def _quoted_csv_fields(s: Column) -> Column:
     )
 
 
+def csv_record(values: Sequence[Column]) -> Column:
+    """Values as one CSV line: NULL is an empty field, and a text that is empty
+    or holds a comma, a quote or a line break is quoted, so that it reads back."""
+
+    def written(value: Column) -> Column:
+        text = value.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(",", *[written(v) for v in values])
+
+
 def is_data_line(line_no: Column | str, line: Column | str) -> Column:
     """Data lines: every line after the header that is not empty once one
     trailing carriage return is removed."""

@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "integrated_code_values": integrate.integrated_code_values,
     "invalid_values": quality.invalid_values,
     "late_trip_report": quality.late_trip_report,
+    "legacy_coordinate_outliers": integrate.legacy_coordinate_outliers,
     "legacy_zone_coverage": integrate.legacy_zone_coverage,
     "missing_zone_share": quality.missing_zone_share,
     "monthly_avg_receipt": metrics.monthly_avg_receipt,
@@ -63,6 +64,7 @@ JOBS: dict[str, Job] = {
     "named_zone_ids": trips.named_zone_ids,
     "parse_raw_lines": catalog.parse_raw_lines,
     "payment_type_mix": trips.payment_type_mix,
+    "peak_trips_in_progress": trips.peak_trips_in_progress,
     "ragged_line_report": catalog.ragged_line_report,
     "raw_to_clean_trips": pipeline.raw_to_clean_trips,
     "redo_month_partition": integrate.redo_month_partition,

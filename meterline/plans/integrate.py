@@ -76,12 +76,15 @@ def conform_lines(
 
 
 def integrated(spark: SparkSession, data_dir: str, feed: str, month: str | None = None,
-               targets: Sequence[str] | None = None) -> DataFrame:
-    """Conformed rows of one feed (optionally one month, or some targets)."""
+               targets: Sequence[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Conformed rows of one feed (optionally one month, or some targets), from
+    ``lines`` or else from the table of raw lines."""
     mapping = feeds.MAPPINGS[feed]
     if targets is not None:
         mapping = OrderedDict((t, mapping[t]) for t in targets)
-    lines = raw_lines.for_feed(tables.trip_lines(spark, data_dir), feed, month)
+    if lines is None:
+        lines = tables.trip_lines(spark, data_dir)
+    lines = raw_lines.for_feed(lines, feed, month)
     return conform_lines(spark, data_dir, lines, mapping)
 
 
@@ -177,6 +180,54 @@ def legacy_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LONGITUDES = ("pickup_longitude", "dropoff_longitude", "start_lon", "end_lon")
+LATITUDES = ("pickup_latitude", "dropoff_latitude", "start_lat", "end_lat")
+
+
+def city_range(spark: SparkSession, data_dir: str) -> tuple[tuple[float, float], tuple[float, float]]:
+    """Lowest and highest longitude and latitude of the zone polygons, to six
+    decimals."""
+    points = reproject_zone_shapes(spark, data_dir).select(F.explode(F.flatten("rings")).alias("p"))
+    r = points.agg(*[F.round(f(f"p.{c}"), 6) for c in "xy" for f in (F.min, F.max)]).first()
+    return (r[0], r[1]), (r[2], r[3])
+
+
+def legacy_coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per legacy file and coordinate column: values that are missing (or zero),
+    no finite decimal number, or outside the city's range.  One aggregation per
+    file counts all columns; files without data lines are listed too."""
+    names = LONGITUDES + LATITUDES
+    lines = tables.trip_lines(spark, data_dir)
+    headers = raw_lines.file_headers(lines).where(F.arrays_overlap("header", F.array(*[F.lit(n) for n in names])))
+    headers = conform_ops.resolve(headers, {n: [n] for n in names})
+    lon_range, lat_range = city_range(spark, data_dir)
+
+    def counts(name: str) -> Column:
+        text = F.trim(F.when(F.array_contains("header", name), conform_ops.field_value(name)))
+        number = F.when(text.rlike(zone_ops.DECIMAL_TEXT), text.try_cast("double"))
+        finite = F.coalesce(F.abs(number) < float("inf"), F.lit(False))
+        low, high = lon_range if name in LONGITUDES else lat_range
+        missing = F.coalesce((text == "") | (number == 0), text.isNull())
+        return F.struct(
+            F.count_if(missing).alias("missing"),
+            F.count_if(~missing & ~finite).alias("unparsable"),
+            F.count_if(~missing & finite & ~number.between(low, high)).alias("outside"),
+        ).alias(name)
+
+    per_file = raw_lines.parsed_lines(lines, headers).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("rows"), *[counts(n) for n in names]
+    )
+    found = F.array(*[F.struct(F.lit(n).alias("column"), F.col(n).alias("counts")) for n in names])
+    held = F.filter(found, lambda c: F.array_contains("header", c["column"]))
+    listed = headers.select("file_path", "dataset", "month", "header").join(per_file, "file_path", "left")
+    return listed.select("file_path", "dataset", "month", "rows", F.explode(held).alias("c")).select(
+        "file_path", "dataset", "month", "c.column",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in (
+            ("rows", F.col("rows")), *[(n, F.col(f"c.counts.{n}")) for n in ("missing", "unparsable", "outside")]
+        )],
+    )
+
+
 def reproject_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone polygons with vertices in longitude and latitude degrees."""
     return zone_ops.reproject_shapes(tables.zone_shapes(spark, data_dir))

@@ -27,10 +27,6 @@ from meterline.sources.sinks import read_table_like, store, write_table
 LOG_COLUMNS = ("dataset", "file", "row", "column", "value", "rule")
 
 
-def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_lines.data_lines(tables.trip_lines(spark, data_dir)).select("file_path", "line_no")
-
-
 def conformed_errors(conformed: DataFrame, feed: str) -> DataFrame:
     """``dataset, file, line_no, column, value, rule`` of conformed text."""
     t = typing_ops.typed(conformed, feed)
@@ -38,13 +34,13 @@ def conformed_errors(conformed: DataFrame, feed: str) -> DataFrame:
     return errs.select(F.lit(feed).alias("dataset"), "file", "line_no", "column", "value", "rule")
 
 
-def locate(spark: SparkSession, data_dir: str, errors: DataFrame) -> DataFrame:
+def locate(lines: DataFrame, errors: DataFrame) -> DataFrame:
     """Replace each entry's line number by its 0-based data-row number in its
     file.  The entries are checkpointed first; only blocks of lines holding
     an entry are ranked."""
-    checkpoint_root(spark)
+    checkpoint_root(lines.sparkSession)
     errors = errors.checkpoint(eager=True)
-    rows = ordinals_of(_data_lines(spark, data_dir), errors.select(F.col("file").alias("file_path"), "line_no"),
+    rows = ordinals_of(raw_lines.data_lines(lines).select("file_path", "line_no"), errors.select(F.col("file").alias("file_path"), "line_no"),
                        "file_path", "line_no", "row")
     return errors.join(rows.withColumnRenamed("file_path", "file"), ["file", "line_no"]).select(*LOG_COLUMNS)
 
@@ -56,22 +52,28 @@ def validate_integrated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return locate(spark, data_dir, out)
+    return locate(tables.trip_lines(spark, data_dir), out)
 
 
 def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of all four feeds to stored conformed tables, clean typed
     trips per feed and one error log; returns per feed and month the rows
     conformed, kept and rejected and the failing values."""
+    return clean_lines(spark, data_dir, tables.trip_lines(spark, data_dir), output_path(spark, data_dir, "raw_to_clean"))
+
+
+def clean_lines(spark: SparkSession, data_dir: str, lines: DataFrame, folder: str) -> DataFrame:
+    """Conform and clean ``lines`` with the zones of ``data_dir``.  Stores
+    ``conformed_<feed>``, ``clean_<feed>`` and ``error_log`` in ``folder`` and
+    returns their summary."""
     summaries = []
-    log_path = output_path(spark, data_dir, "raw_to_clean", "error_log")
+    log_path = f"{folder}/error_log"
     logs = []
     for feed in feeds.FEEDS:
-        conformed = integrate.integrated(spark, data_dir, feed)
-        stored = store(conformed, output_path(spark, data_dir, "raw_to_clean", f"conformed_{feed}"), ("month",))
+        conformed = integrate.integrated(spark, data_dir, feed, lines=lines)
+        stored = store(conformed, f"{folder}/conformed_{feed}", ("month",))
         t = typing_ops.typed(stored, feed)
-        clean = store(typing_ops.valid_typed(t, feed), output_path(spark, data_dir, "raw_to_clean", f"clean_{feed}"),
-                      ("month",))
+        clean = store(typing_ops.valid_typed(t, feed), f"{folder}/clean_{feed}", ("month",))
         logs.append(conformed_errors(stored, feed))
         rows = stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
         kept = clean.groupBy("month").agg(F.count(F.lit(1)).alias("kept"))
@@ -84,7 +86,7 @@ def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     log = logs[0]
     for x in logs[1:]:
         log = log.unionByName(x)
-    log = locate(spark, data_dir, log)
+    log = locate(lines, log)
     write_table(log, log_path, ("dataset",))
     stored_log = read_table_like(log, log_path)
     per_month = stored_log.select("dataset", "file", "column").withColumn(

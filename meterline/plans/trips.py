@@ -118,6 +118,32 @@ def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest number of a feed and month's trips under way at once, and the
+    first instant with that many.
+
+    Starts and ends are summed per instant, counted through one day at a time,
+    and the days' net changes then shift each day's peak, so that no task runs
+    through a whole month of trips."""
+    keys = ["dataset", "month"]
+    under_way = _valid_trips(spark, data_dir).where("dropoff_datetime > pickup_datetime")
+    changes = F.array(
+        F.struct(F.col("pickup_datetime").alias("instant"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff_datetime").alias("instant"), F.lit(-1).alias("change")),
+    )
+    moments = under_way.select(*keys, F.inline(changes)).groupBy(*keys, "instant").agg(F.sum("change").alias("change"))
+    moments = moments.withColumn("day", F.to_date("instant"))
+    so_far = Window.partitionBy(*keys, "day").orderBy("instant").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = moments.withColumn("idle", -F.sum("change").over(so_far)).groupBy(*keys, "day").agg(
+        F.min(F.struct("idle", "instant")).alias("peak"), F.sum("change").alias("change")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = days.select(*keys, F.struct((F.col("peak.idle") - before).alias("idle"), "peak.instant").alias("peak"))
+    top = peaks.groupBy(*keys).agg(F.min("peak").alias("peak"))
+    return top.select(*keys, (-F.col("peak.idle")).alias("peak_trips"), F.col("peak.instant").alias("peak_at"))
+
+
 # ---------------------------------------------------------------- DuckDB
 SAME_BOROUGH_TRIPS_SQL = f"""
 SELECT t.dataset, t.source_file, t.pickup_datetime, t.dropoff_datetime, t.pulocationid, t.dolocationid, pz.borough
@@ -170,3 +196,13 @@ SELECT feed AS dataset, month, payment_type, count(*) AS trips,
        sum(coalesce(tip_amount, 0)) / count(*) AS avg_tip
 FROM ({VALID_CAB}) GROUP BY 1, 2, 3
 """
+
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH t AS (SELECT * FROM ({VALID_TRIPS}) WHERE dropoff_datetime > pickup_datetime),
+c AS (SELECT dataset, month, pickup_datetime AS instant, 1 AS change FROM t
+      UNION ALL SELECT dataset, month, dropoff_datetime, -1 FROM t),
+m AS (SELECT dataset, month, instant, sum(change) AS change FROM c GROUP BY ALL),
+r AS (SELECT *, sum(change) OVER (PARTITION BY dataset, month ORDER BY instant) AS trips FROM m)
+SELECT dataset, month, trips AS peak_trips, instant AS peak_at FROM r
+QUALIFY row_number() OVER (PARTITION BY dataset, month ORDER BY trips DESC, instant) = 1
+"""

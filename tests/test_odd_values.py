@@ -120,3 +120,20 @@ def test_medians_see_months_that_land_later(spark, sf_small, scratch):
         if name.startswith("part-"):
             shutil.copy(os.path.join(part, name), path)
     assert metrics.median_speed_rows(spark, folder).select("dataset", "month").distinct().count() == before + 1
+
+
+def test_coordinates_are_counted_once_each(spark, scratch, sf_small):
+    folder = os.path.join(scratch, "outliers")
+    name = "green_tripdata_2014-01.csv"
+    # Made-up coordinates: inside, zero, text, infinite, far away, short line.
+    points = ["-73.98,40.75", "0,0.0", "x,NaN", "1e999,-0", " -73.98 ,80", ""]
+    lines = ["Pickup_longitude,Pickup_latitude,a", *[f"{p},1" if p else "," for p in points]]
+    rows = [(name, i, line) for i, line in enumerate(lines)] + [("yellow_tripdata_2009-01.csv", 0, "Start_Lon")]
+    spark.createDataFrame(rows, LINES).write.parquet(os.path.join(folder, "trip_lines.parquet"))
+    spark.read.parquet(os.path.join(sf_small, "zone_shapes.parquet")).write.parquet(os.path.join(folder, "zone_shapes.parquet"))
+    found = integrate.legacy_coordinate_outliers(spark, folder)
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("green", "2014-01", "pickup_longitude", 6, 2, 2, 0),
+        ("green", "2014-01", "pickup_latitude", 6, 3, 1, 1),
+        ("yellow", "2009-01", "start_lon", 0, 0, 0, 0),
+    }
