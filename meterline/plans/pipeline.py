@@ -59,13 +59,17 @@ def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of all four feeds to stored conformed tables, clean typed
     trips per feed and one error log; returns per feed and month the rows
     conformed, kept and rejected and the failing values."""
-    return clean_lines(spark, data_dir, tables.trip_lines(spark, data_dir), output_path(spark, data_dir, "raw_to_clean"))
+    lines = tables.trip_lines(spark, data_dir)
+    return clean_lines(spark, data_dir, lines, output_path(spark, data_dir, "raw_to_clean"))[0]
 
 
-def clean_lines(spark: SparkSession, data_dir: str, lines: DataFrame, folder: str) -> DataFrame:
+def clean_lines(
+    spark: SparkSession, data_dir: str, lines: DataFrame, folder: str
+) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
     """Conform and clean ``lines`` with the zones of ``data_dir``.  Stores
-    ``conformed_<feed>``, ``clean_<feed>`` and ``error_log`` in ``folder`` and
-    returns their summary."""
+    ``conformed_<feed>``, ``clean_<feed>`` and ``error_log`` in ``folder``;
+    returns their summary and each feed's stored conformed and clean rows."""
+    tables_of = {}
     summaries = []
     log_path = f"{folder}/error_log"
     logs = []
@@ -74,6 +78,7 @@ def clean_lines(spark: SparkSession, data_dir: str, lines: DataFrame, folder: st
         stored = store(conformed, f"{folder}/conformed_{feed}", ("month",))
         t = typing_ops.typed(stored, feed)
         clean = store(typing_ops.valid_typed(t, feed), f"{folder}/clean_{feed}", ("month",))
+        tables_of[feed] = (stored, clean)
         logs.append(conformed_errors(stored, feed))
         rows = stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
         kept = clean.groupBy("month").agg(F.count(F.lit(1)).alias("kept"))
@@ -95,10 +100,11 @@ def clean_lines(spark: SparkSession, data_dir: str, lines: DataFrame, folder: st
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
-    return summary.join(per_month, ["dataset", "month"], "left").select(
+    summary = summary.join(per_month, ["dataset", "month"], "left").select(
         "dataset", "month", "rows", "kept", (F.col("rows") - F.col("kept")).alias("rejected"),
         F.coalesce("error_values", F.lit(0)).cast("long").alias("error_values"),
     )
+    return summary, tables_of
 
 
 # A user mapping for any drifting feed, in its JSON form: target -> ordered
