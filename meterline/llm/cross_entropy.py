@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.broadcast import bounded_broadcast
 from meterline.session import checkpoint_root
 
 #: Added to every count, so that unseen trigrams keep some probability.
 SMOOTHING = 0.1
 #: Trigrams (12 bytes each) that are handed to every task; larger models are joined instead.
 MAX_BROADCAST = 4_000_000
+#: Ids of target texts that are handed to every task; for more, the texts are shuffled once.
+MAX_TARGET_IDS = 2_000_000
 #: Bits of a character code; three fit in a long.
 _BITS = np.int64(21)
 
@@ -40,7 +43,7 @@ def cross_entropy_difference(
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = target.select(F.col(id_col).alias("target_id")).distinct()
-    marked = texts.join(chosen, F.col("id") == F.col("target_id"), "left")
+    marked = texts.join(bounded_broadcast(chosen, MAX_TARGET_IDS), F.col("id") == F.col("target_id"), "left")
     marked = marked.select("text", F.col("target_id").isNotNull().alias("in_target"))
     counted = marked.mapInArrow(_count, "gram long, n_target long, n_all long").groupBy("gram")
     counts = counted.agg(F.sum("n_target").alias("n_target"), F.sum("n_all").alias("n_all")).checkpoint()
