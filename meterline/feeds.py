@@ -147,6 +147,9 @@ CAB_GREEN_ZERO_FILL = ("ehail_fee",)
 
 ZONE_ID_MIN, ZONE_ID_MAX = 1, 265
 
+# Dollars that no longer fit the clean tables' exact cents, decimal(18,2).
+MONEY_LIMIT = 1e16
+
 CAB_RULES: tuple[Rule, ...] = (
     in_list("vendorid", 1, 2),
     in_list("ratecodeid", 1, 2, 3, 4, 5, 6),
@@ -157,7 +160,7 @@ CAB_RULES: tuple[Rule, ...] = (
     in_range("dolocationid", ZONE_ID_MIN, ZONE_ID_MAX),
     non_negative("passenger_count"),
     non_negative("trip_distance"),
-    *[non_negative(c) for c in MONEY_COLUMNS],
+    *[non_negative(c, below=MONEY_LIMIT) for c in MONEY_COLUMNS],
 )
 
 # Base licence: B + 5 digits; high-volume company licence: HV + 4 digits.

@@ -45,7 +45,8 @@ class Rule:
                 cond = cond & (c <= F.lit(self.high))
             return cond
         if self.kind == "non_negative":
-            return (c >= F.lit(0)) & ~F.isnan(c)  # NaN sorts above every number
+            known = (c >= F.lit(0)) & ~F.isnan(c)  # NaN sorts above every number
+            return known if self.high is None else known & (c < F.lit(self.high))
         if self.kind == "pattern":
             return c.rlike(self.pattern)
         if self.kind == "datetime":
@@ -61,8 +62,9 @@ def in_range(column: str, low, high, name: str = "range") -> Rule:
     return Rule(column, "range", low=low, high=high, name=name)
 
 
-def non_negative(column: str) -> Rule:
-    return Rule(column, "non_negative")
+def non_negative(column: str, below: float | None = None) -> Rule:
+    """From zero up; ``below`` is the first value too large to be stored."""
+    return Rule(column, "non_negative", high=below)
 
 
 def pattern(column: str, regex: str) -> Rule:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import feeds
+from meterline.functions import files, text
 from meterline.operators import typing as typing_ops
 from meterline.plans import integrate
 from meterline.session import output_path, stream_checkpoint
@@ -106,7 +107,17 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)
-    return out.withColumn("rejected", F.col("rows") - F.col("kept"))
+    waiting = (
+        pending_lines(spark, data_dir)
+        .where(text.is_data_line("line_no", "line"))
+        .groupBy(files.file_dataset("file_path").alias("dataset"), files.file_month("file_path").alias("month"))
+        .agg(F.count(F.lit(1)).alias("waiting"))
+    )
+    return out.join(waiting, ["dataset", "month"], "full").select(
+        "dataset", "month", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "kept")],
+        F.coalesce(F.col("rows") - F.col("kept"), F.lit(0)).cast("long").alias("rejected"),
+        F.coalesce("waiting", F.lit(0)).cast("long").alias("waiting"),
+    )
 
 
 def conformed_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -26,6 +26,12 @@ def test_nan_is_not_a_valid_amount(spark):
     assert [r[0] for r in df.select(passes(non_negative("fare_amount"))).collect()] == [False, True, True, False]
 
 
+def test_amounts_too_large_to_store_are_rejected(spark):
+    rule = next(r for r in feeds.CAB_RULES if r.column == "fare_amount")
+    df = spark.createDataFrame([(1e17,), (math.inf,), (9e15,), (math.nan,)], "fare_amount double")
+    assert [r[0] for r in df.select(passes(rule)).collect()] == [False, False, True, False]
+
+
 def test_codes_end_where_the_text_ends(spark):
     df = spark.createDataFrame([("B00013",), ("B00013\n",)], "code string")
     assert [r[0] for r in df.select(F.col("code").rlike(feeds.BASE_PATTERN)).collect()] == [True, False]

@@ -71,9 +71,13 @@ def test_raw_ingest_with_headers_arriving_late(spark, sf_small):
     spark.read.parquet(tables.table_path(sf_small, tables.ZONE_SHAPES)).write.parquet(
         tables.table_path(d, tables.ZONE_SHAPES))
     _split_copy(spark, sf_small, d, tables.TRIP_LINES, 0)
-    raw_ingest.stream_raw_ingest(spark, d)
+    early = raw_ingest.stream_raw_ingest(spark, d).collect()
+    assert sum(r["waiting"] for r in early) > 0
     _split_copy(spark, sf_small, d, tables.TRIP_LINES, 1)
     summary = raw_ingest.stream_raw_ingest(spark, d)
+    assert all(r["waiting"] == 0 for r in summary.collect())
+    # Every data line is settled once, whichever batch its header came in.
+    assert summary.groupBy().sum("rows").first()[0] >= sum(r["rows"] + r["waiting"] for r in early)
     assert raw_ingest.pending_lines(spark, d).count() == 0
     for feed in ("fhv", "green", "yellow"):
         _same(raw_ingest.conformed_rows(spark, d, feed), integrate.integrated(spark, sf_small, feed))
