@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
 The source of every container element is hashed, and the hashes are counted
-per host.  An element that recurs on many pages of its host belongs to the
-site's template and is deleted with all it holds; so are elements whose tag or
+per host, once for each distinct article.  An element that recurs with many
+articles of its host belongs to the site's template and is deleted with all it holds; so are elements whose tag or
 class names a menu, footer, advert or the like.  Of what is left, the article
 is the text, or the whole body where a page marks no article."""
 
@@ -21,8 +21,8 @@ from meterline.llm.url_filter import url_parts
 from meterline.operators.broadcast import bounded_broadcast
 from meterline.session import checkpoint_root
 
-#: An element belongs to the template from so many pages of its host, and from this share of them.
-MIN_PAGES = 5
+#: An element belongs to the template from so many articles of its host, and from this share of them.
+MIN_ARTICLES = 5
 MIN_SHARE = 0.3
 
 _TAG = re.compile(
@@ -114,14 +114,17 @@ def _nothing(*_) -> None:
     pass
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 def subtrees(html: str) -> list[tuple[int, int, int]]:
     """Hash, start and end of the source of each container that holds no article."""
     found = []
 
     def close(element: _Element, end: int) -> None:
         if element.tag in _CONTAINERS and not element.holds_article:
-            digest = xxhash.xxh3_64_intdigest(html[element.start : end].encode("utf-8", "replace"))
-            found.append((digest - (1 << 63), element.start, end))
+            found.append((_digest(html[element.start : end]), element.start, end))
 
     _walk(html, _nothing, _nothing, close)
     return found
@@ -160,17 +163,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """``id_col, url_col, text`` per row of ``pages``.
 
     NULL and empty pages have an empty text.  Pages without a host share the
-    empty one.  A repeated row counts as a page of its own.  Containers that
-    hold an article are never template, whatever their number."""
+    empty one.  Copies of a page count once, so they cannot turn its content into
+    template.  Containers that hold an article are never template."""
     checkpoint_root(pages.sparkSession)
     kind = pages.schema[id_col].dataType.simpleString()
     plain = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_parts(F.col(url_col))[0].alias("host"), F.col(html_col).alias("html")
     )
-    found = plain.select("host", "html").mapInArrow(_hash_subtrees, "host string, hash long, pages long")
-    counts = found.groupBy("host", "hash").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= MIN_PAGES)
-    sizes = plain.groupBy("host").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES)
-    often = counts.join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("n"))
+    found = plain.select("host", "html").mapInArrow(_hash_subtrees, "host string, article long, hash long").distinct()
+    counts = found.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_ARTICLES).checkpoint()
+    sizes = counts.where("hash IS NULL").select("host", F.col("n").alias("articles"))
+    often = counts.where("hash IS NOT NULL").join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("articles"))
     templates = often.groupBy(F.col("host").alias("site")).agg(F.collect_list("hash").alias("template")).checkpoint()
     told = plain.join(bounded_broadcast(templates), F.col("host") == F.col("site"), "left").select("id", "url", "html", "template")
     texts = told.mapInArrow(_extract, f"id {kind}, url string, text string")
@@ -178,16 +181,18 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each host's elements with the pages of the batch that hold them."""
+    """Each host's articles with the hashes of the elements around and in them, and
+    a row without a hash for the article itself."""
     for batch in batches:
-        pages: dict[tuple[str, int], int] = {}
+        found: set[tuple[str, int, int | None]] = set()
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            for found in {digest for digest, _, _ in subtrees(html or "")}:
-                pages[host, found] = pages.get((host, found), 0) + 1
-        hosts, hashes = zip(*pages) if pages else ((), ())
+            article = _digest(main_text(html or ""))
+            found.add((host, article, None))
+            found.update((host, article, digest) for digest, _, _ in subtrees(html or ""))
+        hosts, articles, hashes = zip(*found) if found else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(pages.values(), pa.int64())],
-            ["host", "hash", "pages"],
+            [pa.array(hosts, pa.string()), pa.array(articles, pa.int64()), pa.array(hashes, pa.int64())],
+            ["host", "article", "hash"],
         )
 
 
