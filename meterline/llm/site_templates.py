@@ -3,7 +3,7 @@
 The source of every container element is hashed, and the hashes are counted
 per host, once for each distinct article.  An element that recurs with many
 articles of its host belongs to the site's template and is deleted with all it holds; so are elements whose tag or
-class names a menu, footer, advert or the like.  Of what is left, the article
+class names a menu, footer, advert or the like, unless they hold an article.  Of what is left, the article
 is the text, or the whole body where a page marks no article."""
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ MIN_SHARE = 0.3
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)", re.S
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title".split())
 _BLOCKS = set(
@@ -40,31 +40,55 @@ _DROPPED = set(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template"
     " textarea title".split()
 )
+#: Whole class names, ids and roles of what is not content.
 _DROPPED_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup"
-    " promo promoted related share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads ad-banner ad-container ad-slot ad-wrapper advert advertisement adverts alert banner breadcrumb breadcrumbs"
+    " comment comments comment-form comment-list comments-area comments-section complementary consent contentinfo"
+    " cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus_thread footer footer-nav header"
+    " main-menu main-nav main-navigation masthead menu modal nav nav-bar nav-menu navbar navigation newsletter"
+    " newsletter-signup notice notices page-footer popup promo promoted related related-articles related-posts share"
+    " share-bar share-buttons share-links sharing sidebar sidebar-left sidebar-right site-footer site-header site-nav"
+    " site-navigation social social-icons social-links social-media social-share sponsor sponsored subscribe widget"
+    " widget-area".split()
 )
+#: Elements that no name drops, and those that no id drops, as ids of headings and paragraphs tell their subject.
+_NEVER_BY_NAME = set("html body main article".split())
+_NEVER_BY_ID = set("h1 h2 h3 h4 h5 h6 p".split())
 
 
 class _Element:
-    __slots__ = ("tag", "start", "dropped", "in_article", "holds_article")
+    __slots__ = ("tag", "start", "above", "dropped", "named", "in_article", "holds_article")
 
-    def __init__(self, tag: str, start: int, dropped: bool, in_article: bool):
-        self.tag, self.start, self.dropped, self.in_article = tag, start, dropped, in_article
+    def __init__(self, tag: str, start: int, above: _Element | None, dropped: bool, named: bool, in_article: bool):
+        self.tag, self.start, self.above = tag, start, above
+        self.dropped, self.named, self.in_article = dropped, named, in_article
         self.holds_article = False
 
+    def is_content(self) -> bool:
+        """Known once the page is read: a name does not drop what holds an article."""
+        element = self
+        while element:
+            if element.dropped or element.named and not element.holds_article:
+                return False
+            element = element.above
+        return True
 
-def _names_dropped(attributes: str) -> bool:
+
+def _names_dropped(tag: str, attributes: str) -> bool:
+    if tag in _NEVER_BY_NAME:
+        return False
     return any(
-        part in _DROPPED_NAMES for value in _NAMES.findall(attributes) for part in re.split(r"[^a-z]+", value.lower())
+        name in _DROPPED_NAMES
+        for kind, value in _NAMES.findall(attributes)
+        if kind.lower() != "id" or tag not in _NEVER_BY_ID
+        for name in value.strip("\"'").lower().split()
     )
 
 
 def _walk(html: str, on_text: Callable, on_break: Callable, on_close: Callable) -> None:
     """Report each run of text with its element, each end of a block, and each
     element's end.  Elements that are never closed end with their parent."""
-    open_ = [_Element("", 0, False, False)]
+    open_ = [_Element("", 0, None, False, False, False)]
     at, raw = 0, None
 
     def close(until: int, end: int) -> None:
@@ -104,8 +128,8 @@ def _walk(html: str, on_text: Callable, on_break: Callable, on_close: Callable)
         if is_article:
             for element in open_:
                 element.holds_article = True
-        dropped = above.dropped or name in _DROPPED or _names_dropped(tag[3] or "")
-        open_.append(_Element(name, end, dropped, above.in_article or is_article))
+        named = _names_dropped(name, tag[3] or "")
+        open_.append(_Element(name, end, above, name in _DROPPED, named, above.in_article or is_article))
         if name in _RAW:
             raw = re.compile(rf"</{name}[^>]*(?:>|\Z)", re.I)
 
@@ -141,11 +165,10 @@ def main_text(html: str, template: set[int] = frozenset()) -> str:
                 at = end
         html = "<hr>".join([*kept, html[at:]])
 
-    blocks: dict[bool, list[list[str]]] = {True: [[]], False: [[]]}
+    blocks: dict[bool, list[list[tuple[str, _Element]]]] = {True: [[]], False: [[]]}
 
     def text(found: str, element: _Element) -> None:
-        if not element.dropped:
-            blocks[element.in_article][-1].append(found)
+        blocks[element.in_article][-1].append((found, element))
 
     def end_block() -> None:
         for lines in blocks.values():
@@ -153,9 +176,14 @@ def main_text(html: str, template: set[int] = frozenset()) -> str:
                 lines.append([])
 
     _walk(html, text, end_block, _nothing)
-    chosen = [" ".join(unescape("".join(block)).split()) for block in blocks[True]]
+
+    def lines(in_article: bool) -> list[str]:
+        kept = ("".join(found for found, element in block if element.is_content()) for block in blocks[in_article])
+        return [" ".join(unescape(block).split()) for block in kept]
+
+    chosen = lines(True)
     if not any(chosen):
-        chosen = [" ".join(unescape("".join(block)).split()) for block in blocks[False]]
+        chosen = lines(False)
     return "\n".join(block for block in chosen if block)
 
 
