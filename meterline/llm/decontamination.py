@@ -4,7 +4,9 @@ Spaced seeds find the places: a mask ignores some positions of a short window,
 so a hash of the others still agrees where a word was replaced.  Training and
 benchmark windows are joined on these hashes; around every hit the two word
 sequences are laid side by side, and the longest stretch in which enough words
-agree decides.
+agree decides.  A short item is compared over its whole length instead, and cut
+into one piece more than the words that may be replaced in it, so that one piece
+always stands unchanged.
 
 The benchmark is small next to the corpus.  It is dealt into blocks of bounded
 size, and each block travels to the tasks that read the texts, so the corpus
@@ -24,7 +26,7 @@ from meterline.llm.words import mix, word_hashes
 
 #: Five words each, chosen together so that a fifth of the words may be replaced.
 MASKS = ("11111", "110111")
-#: Least share of equal words in a stretch, and its least length; shorter items must be covered whole.
+#: Least share of equal words in a stretch, and its least length; items up to it need that share over all their words.
 MIN_AGREEMENT = 0.8
 MIN_STRETCH = 13
 #: Characters of benchmark text in one block.
@@ -70,12 +72,20 @@ class _Block:
         self.items = [_hashes(text) for _, text in rows]
         self.names = [name for name, _ in rows]
         seeds, owners, places = [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)]
+        self.masks = list(MASKS)
         for owner, item in enumerate(self.items):
-            for number, mask in enumerate(MASKS):
-                found = _seeds(item, mask, number)
-                seeds.append(found)
-                owners.append(np.full(len(found), owner))
-                places.append(np.arange(len(found)))
+            wanted = [(mask, None) for mask in MASKS]
+            if 5 <= len(item) <= MIN_STRETCH:
+                pieces = len(item) // 5 + 1
+                wanted = [("1" * (len(item) // pieces), [len(item) * k // pieces for k in range(pieces)])]
+            for mask, starts in wanted:
+                if mask not in self.masks:
+                    self.masks.append(mask)
+                found = _seeds(item, mask, self.masks.index(mask))
+                at = np.arange(len(found)) if starts is None else np.array(starts)
+                seeds.append(found[at])
+                owners.append(np.full(len(at), owner))
+                places.append(at)
         order = np.argsort(np.concatenate(seeds), kind="stable")
         self.seeds, self.owners, self.places = (np.concatenate(x)[order] for x in (seeds, owners, places))
         self.filter = np.zeros(int(_FILTER_BITS) + 1, dtype=bool)
@@ -86,7 +96,7 @@ class _Block:
         stretch shared with each item."""
         words = _hashes(text)
         hits = set()
-        for number, mask in enumerate(MASKS):
+        for number, mask in enumerate(self.masks):
             seeds = _seeds(words, mask, number)
             for at in np.flatnonzero(self.filter[seeds & _FILTER_BITS]):
                 low, high = np.searchsorted(self.seeds, seeds[at], "left"), np.searchsorted(self.seeds, seeds[at], "right")
@@ -95,8 +105,15 @@ class _Block:
         for owner, shift in sorted(hits):
             item = self.items[owner]
             start, end = max(shift, 0), min(shift + len(item), len(words))
-            first, length, equal = _stretch(words[start:end] == item[start - shift : end - shift])
-            if length >= min(MIN_STRETCH, len(item)) and length > best.get(owner, (0, 0, 0))[1]:
+            _, longest, most = best.get(owner, (0, 0, 0))
+            same = words[start:end] == item[start - shift : end - shift]
+            if len(item) <= MIN_STRETCH:
+                first, length, equal = 0, len(same), int(same.sum())
+                better = equal + 1e-9 >= MIN_AGREEMENT * len(item) and equal > most
+            else:
+                first, length, equal = _stretch(same)
+                better = length >= MIN_STRETCH and length > longest
+            if better:
                 best[owner] = (start + first, length, equal)
         for owner, found in best.items():
             yield owner, *found
