@@ -1,6 +1,8 @@
 """Search for short license notices, tolerant of small edits.
 
-A notice may be found with as many edits as a twelfth of its characters.  Cut
+A notice may be found with as many edits as a twelfth of its characters, and one
+at least; in a shorter one the first word must stand unchanged, or "kit license"
+would name a license.  Cut
 into one piece more than that, at least one piece must stand unchanged, so an
 automaton over all pieces finds every place worth a look, and fuzzy regular
 expressions verify the edits there."""
@@ -30,6 +32,8 @@ NOTICES = {
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "apache license": "apache",
+    "mit license": "mit",
     "licensed under the apache license version 2 0": "apache",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -47,9 +51,16 @@ CHARS_PER_EDIT = 12
 _FOLDED = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
-_PLACE = "struct<phrase:string,label:string,first_word:bigint,edits:int,score:double>"
+_PLACE = "struct<phrase:string,label:string,first_word:bigint,last_word:bigint,edits:int,score:double>"
 _ARROW_PLACE = pa.struct(
-    [("phrase", pa.string()), ("label", pa.string()), ("first_word", pa.int64()), ("edits", pa.int32()), ("score", pa.float64())]
+    [
+        ("phrase", pa.string()),
+        ("label", pa.string()),
+        ("first_word", pa.int64()),
+        ("last_word", pa.int64()),
+        ("edits", pa.int32()),
+        ("score", pa.float64()),
+    ]
 )
 
 
@@ -57,9 +68,9 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``id_col, n_words, places`` per row of ``docs``.
 
     Words are runs of ASCII letters and digits and of all other non-ASCII
-    characters, A-Z folded.  Each place holds the phrase, its label, the number
-    of its first word, the edits it took and a score, 1 for none.  NULL and
-    empty texts have no words and no places."""
+    characters, A-Z folded.  Each place holds the phrase, its label, the numbers
+    of its first and last word, the edits it took and a score, 1 for none.  NULL
+    and empty texts have no words and no places."""
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(_search, f"id {kind}, n_words long, places array<{_PLACE}>").withColumnRenamed("id", id_col)
@@ -75,12 +86,16 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _most_edits(notice: str) -> int:
+    return max(1, len(notice) // CHARS_PER_EDIT)
+
+
 @cache
 def _seeds() -> ahocorasick.Automaton:
     """All pieces, each with the notices it belongs to and its place in them."""
     pieces: dict[str, list[tuple[str, int]]] = {}
     for notice in NOTICES:
-        parts = len(notice) // CHARS_PER_EDIT + 1
+        parts = _most_edits(notice) + 1
         cuts = [len(notice) * i // parts for i in range(parts + 1)]
         for start, end in zip(cuts, cuts[1:]):
             pieces.setdefault(notice[start:end], []).append((notice, start))
@@ -93,7 +108,9 @@ def _seeds() -> ahocorasick.Automaton:
 
 @cache
 def _pattern(notice: str) -> regex.Pattern:
-    return regex.compile(rf"(?b)(?<= )(?:{regex.escape(notice)}){{e<={len(notice) // CHARS_PER_EDIT}}}(?= )")
+    fixed = notice.index(" ") + 1 if len(notice) < CHARS_PER_EDIT else 0
+    edited = rf"(?:{regex.escape(notice[fixed:])}){{e<={_most_edits(notice)}}}"
+    return regex.compile(rf"(?b)(?<= ){regex.escape(notice[:fixed])}{edited}(?= )")
 
 
 def _places(line: str) -> list[dict]:
@@ -101,7 +118,7 @@ def _places(line: str) -> list[dict]:
     for phrase, label in NAMES.items():
         at = line.find(f" {phrase} ")
         while at >= 0:
-            found[(at + 1, phrase)] = (label, 0)
+            found[(at + 1, phrase)] = (label, 0, at + 1 + len(phrase))
             at = line.find(f" {phrase} ", at + 1)
     tried = set()
     for end, (length, owners) in _seeds().iter(line):
@@ -110,11 +127,18 @@ def _places(line: str) -> list[dict]:
             if (notice, start) in tried:
                 continue
             tried.add((notice, start))
-            room = len(notice) // CHARS_PER_EDIT + 1
+            room = _most_edits(notice) + 1
             match = _pattern(notice).search(line, max(0, start - room), start + len(notice) + room)
             if match:
-                found.setdefault((match.start(), notice), (NOTICES[notice], sum(match.fuzzy_counts)))
+                found.setdefault((match.start(), notice), (NOTICES[notice], sum(match.fuzzy_counts), match.end()))
     return [
-        {"phrase": phrase, "label": label, "first_word": line.count(" ", 0, at) - 1, "edits": edits, "score": 1 - edits / len(phrase)}
-        for (at, phrase), (label, edits) in sorted(found.items())
+        {
+            "phrase": phrase,
+            "label": label,
+            "first_word": line.count(" ", 0, at) - 1,
+            "last_word": line.count(" ", 0, end) - 1,
+            "edits": edits,
+            "score": 1 - edits / len(phrase),
+        }
+        for (at, phrase), (label, edits, end) in sorted(found.items())
     ]
