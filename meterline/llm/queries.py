@@ -9,6 +9,7 @@ from meterline.llm.cross_entropy import cross_entropy_difference
 from meterline.llm.decontamination import benchmark_overlaps
 from meterline.llm.host_quality import MEASURES, judge_documents
 from meterline.llm.license_notices import NAMES, find_notices
+from meterline.llm.merkle_manifest import build_manifest, folded_root, membership_proofs, proof_digest, record_digest
 from meterline.llm.mixing import mix_sources
 from meterline.llm.near_duplicates import near_duplicate_classes
 from meterline.llm.passage_classifier import score_documents
@@ -102,3 +103,25 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document in the corpus's manifest, and whether a
+    received copy still fits: half of the copies have lost their line breaks."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = [docs[c] for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaf = record_digest(*fields)
+    altered = F.crc32(docs["doc_id"].cast("string")) % 2 == 0
+    received = F.when(altered, record_digest(*fields[:-1], F.translate("text", "\n", ""))).otherwise(leaf)
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), received.alias("received"))
+    proofs = membership_proofs(build_manifest(rows, "source", "doc_id", "leaf"))
+    folded = proofs.withColumn("folded_root", folded_root(F.col("row.received"), F.col("proof")))
+    return folded.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
