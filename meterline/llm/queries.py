@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterline.llm.cross_entropy import cross_entropy_difference
 from meterline.llm.decontamination import benchmark_overlaps
 from meterline.llm.host_quality import MEASURES, judge_documents
+from meterline.llm.lexical_search import top_documents
 from meterline.llm.license_notices import NAMES, find_notices
 from meterline.llm.merkle_manifest import build_manifest, folded_root, membership_proofs, proof_digest, record_digest
 from meterline.llm.mixing import mix_sources
@@ -125,3 +126,9 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word for word."""
+    best = top_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return best.select(F.col("query").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
