@@ -14,6 +14,7 @@ from meterline.llm.merkle_manifest import build_manifest, folded_root, membershi
 from meterline.llm.mixing import mix_sources
 from meterline.llm.near_duplicates import near_duplicate_classes
 from meterline.llm.passage_classifier import score_documents
+from meterline.llm.personal_data import KINDS, find_personal_data
 from meterline.llm.repeated_passages import remove_repeated_passages
 from meterline.llm.site_templates import extract_main_text
 from meterline.llm.url_filter import Rule, judge_urls
@@ -132,3 +133,17 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, word for word."""
     best = top_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return best.select(F.col("query").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    formed = F.filter("spans", lambda s: ~s["inferred"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(formed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(places(formed), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
