@@ -28,9 +28,8 @@ from meterline.session import checkpoint_root
 
 #: Nodes that are joined into one.
 ARITY = 3
-#: Levels of a segment, and the nodes at its foot.
+#: Levels of a segment, which has 3^6 = 729 nodes at its foot.
 LEVELS = 6
-WIDTH = ARITY**LEVELS
 
 _SEGMENT = "tree string, rank long, members long, digest string, height int, nodes array<struct<digest:string,children:array<string>>>"
 _PROOF = "array<struct<left:string,right:string>>"
@@ -49,13 +48,15 @@ class Manifest:
     """``entries``: the rows, each with ``tree`` (its group), ``rank``, ``members``
     and ``digest``.  ``groups`` and ``top``: segments by level, from the leaves up,
     of the groups' trees and of the tree above them.  ``subroots``: one row per
-    group.  ``root``: the digest of everything, None without rows."""
+    group.  ``root``: the digest of everything, None without rows.  ``width``: nodes
+    at the foot of a whole segment."""
 
     entries: DataFrame
     groups: list[DataFrame]
     top: list[DataFrame]
     subroots: DataFrame
     root: str | None
+    width: int
 
     def records(self) -> DataFrame:
         """``digest, children`` for every inner node of the tree."""
@@ -66,8 +67,8 @@ class Manifest:
         return records.distinct()
 
 
-def build_manifest(rows: DataFrame, group_col: str, order_col: str, digest_col: str) -> Manifest:
-    """The manifest of ``rows``, which hold their digests.
+def build_manifest(rows: DataFrame, group_col: str, order_col: str, digest_col: str, levels: int = LEVELS) -> Manifest:
+    """The manifest of ``rows``, which hold their digests, in segments of ``levels``.
 
     A group's leaves ascend by ``order_col``, NULL first and equal ones by digest;
     groups ascend by the bytes of their name, NULL first.  Repeated rows are leaves
@@ -82,12 +83,12 @@ def build_manifest(rows: DataFrame, group_col: str, order_col: str, digest_col:
         F.struct(*rows.columns).alias("row"),
     )
     entries = _ranked(entries)
-    groups, subroots = _grown(entries)
+    groups, subroots = _grown(entries, levels)
     above = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("place"), "digest", F.struct("tree", "members").alias("row"))
     above = _ranked(above)
-    top, roots = _grown(above)
+    top, roots = _grown(above, levels)
     root = roots.first()
-    return Manifest(entries, groups, top, above, root and root["digest"])
+    return Manifest(entries, groups, top, above, root and root["digest"], ARITY**levels)
 
 
 def membership_proofs(manifest: Manifest, wanted: Column | None = None) -> DataFrame:
@@ -98,19 +99,18 @@ def membership_proofs(manifest: Manifest, wanted: Column | None = None) -> DataF
     ``wanted`` picks entries, all of them by default.  The only leaf of a manifest
     has an empty proof."""
     root, first = F.lit(manifest.root).cast("string"), F.lit(0).cast("long").alias("rank")
-    start = manifest.subroots.sparkSession.range(1 if manifest.root else 0).select(
-        F.lit("").alias("tree"),
-        first,
-        root.alias("digest"),
-        F.array().cast(_PROOF).alias("path"),
-        F.lit("").alias("subroot"),
-        F.lit(len(manifest.top)).alias("steps"),
-    )
-    groups = _descended(start, manifest.top, manifest.subroots).select(
-        "row.tree", first, "digest", "path", F.col("digest").alias("subroot"), _steps(F.col("row.members")).alias("steps")
+    top = [("", 0, manifest.root, [], "", len(manifest.top))] if manifest.root else []
+    start = manifest.subroots.sparkSession.createDataFrame(
+        top, f"tree string, rank long, digest string, path {_PROOF}, subroot string, steps int"
     )
+    groups = _descended(start, manifest.top, manifest.subroots, manifest.width)
+    steps = F.lit(0)
+    for step in range(len(manifest.groups)):
+        steps = F.when(F.col("row.members") > manifest.width**step, step + 1).otherwise(steps)
+    groups = groups.select("row.tree", first, "digest", "path", F.col("digest").alias("subroot"), steps.alias("steps"))
     entries = manifest.entries if wanted is None else manifest.entries.where(wanted)
-    return _descended(groups, manifest.groups, entries).select("row", "subroot", root.alias("root"), F.col("path").alias("proof"))
+    found = _descended(groups, manifest.groups, entries, manifest.width)
+    return found.select("row", "subroot", root.alias("root"), F.col("path").alias("proof"))
 
 
 def folded_root(leaf: Column, proof: Column) -> Column:
@@ -138,14 +138,14 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return found.select("tree", (F.col("at") + F.col("shift")).alias("rank"), "members", "digest", "row")
 
 
-def _grown(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _grown(leaves: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame]:
     """Segments by level, and ``tree, members, digest`` with each tree's last node."""
     level = leaves.select("tree", "rank", "members", "digest")
     sizes = level.where("rank = 0").select("tree", F.col("members").alias("size"))
     segments, last = [], [level.where("members = 1").select("tree", "digest")]
     while (level.agg(F.max("members")).first()[0] or 0) > 1:
-        blocks = level.where("members > 1").groupBy("tree", F.floor(F.col("rank") / WIDTH).alias("block"))
-        built = blocks.applyInArrow(_join_nodes, _SEGMENT).checkpoint()
+        blocks = level.where("members > 1").groupBy("tree", F.floor(F.col("rank") / ARITY**levels).alias("block"))
+        built = blocks.applyInArrow(lambda block: _join_nodes(block, levels), _SEGMENT).checkpoint()
         segments.append(built.select("digest", "height", "nodes"))
         level = built.select("tree", "rank", "members", "digest")
         last.append(level.where("members = 1").select("tree", "digest"))
@@ -155,20 +155,12 @@ def _grown(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     return segments, roots.join(sizes, "tree").select("tree", F.col("size").alias("members"), "digest")
 
 
-def _steps(members: Column) -> Column:
-    """Segments between the top of a tree with so many leaves and its foot."""
-    steps = F.lit(0)
-    for power in range(1, 7):
-        steps = F.when(members > WIDTH ** (power - 1), power).otherwise(steps)
-    return steps
-
-
-def _join_nodes(block: pa.Table) -> pa.Table:
-    """Up to six levels over neighbouring nodes; fewer only where the tree ends."""
+def _join_nodes(block: pa.Table, levels: int) -> pa.Table:
+    """A segment over neighbouring nodes; it has fewer levels only where the tree ends."""
     block = block.sort_by("rank")
     members, rank = block["members"][0].as_py(), block["rank"][0].as_py()
     nodes, line, height, left = [], block["digest"].to_pylist(), 0, members
-    while height < LEVELS and left > 1:
+    while height < levels and left > 1:
         runs = [line[i : i + ARITY] for i in range(0, len(line), ARITY)]
         line = [sha256("".join(run).encode()).hexdigest() for run in runs]
         nodes += [{"digest": digest, "children": run} for digest, run in zip(line, runs)]
@@ -177,7 +169,7 @@ def _join_nodes(block: pa.Table) -> pa.Table:
     return pa.table(
         {
             "tree": block["tree"].slice(0, 1).combine_chunks(),
-            "rank": [rank // WIDTH],
+            "rank": [rank // ARITY**levels],
             "members": [left],
             "digest": line,
             "height": pa.array([height], pa.int32()),
@@ -186,19 +178,19 @@ def _join_nodes(block: pa.Table) -> pa.Table:
     )
 
 
-def _descended(start: DataFrame, segments: list[DataFrame], entries: DataFrame) -> DataFrame:
+def _descended(start: DataFrame, segments: list[DataFrame], entries: DataFrame, width: int) -> DataFrame:
     """``row, digest, path, subroot`` of the entries, from the tops of their trees."""
     for step in range(len(segments), 1, -1):
         here = start.where(F.col("steps") == step).join(segments[step - 1].dropDuplicates(["digest"]), "digest")
-        opened = here.mapInArrow(_open, f"tree string, rank long, digest string, path {_PROOF}, subroot string")
+        opened = here.mapInArrow(lambda batches: _open(batches, width), f"tree string, rank long, digest string, path {_PROOF}, subroot string")
         start = start.where(F.col("steps") < step).unionByName(opened.withColumn("steps", F.lit(step - 1)))
     found = start.where("steps = 0").join(entries, "tree").select("row", start["digest"], "path", "subroot")
     if not segments:
         return found
     requests = (
         entries.where("members > 1")
-        .groupBy("tree", F.floor(F.col("rank") / WIDTH).alias("block"))
-        .agg(F.collect_list(F.struct(F.pmod("rank", F.lit(WIDTH)).alias("rank"), "row")).alias("wanted"))
+        .groupBy("tree", F.floor(F.col("rank") / width).alias("block"))
+        .agg(F.collect_list(F.struct(F.pmod("rank", F.lit(width)).alias("rank"), "row")).alias("wanted"))
         .withColumnRenamed("block", "rank")
     )
     here = start.where("steps = 1").join(segments[0].dropDuplicates(["digest"]), "digest").join(requests, ["tree", "rank"])
@@ -206,7 +198,7 @@ def _descended(start: DataFrame, segments: list[DataFrame], entries: DataFrame)
     return found.unionByName(here.mapInArrow(_answer, f"row {row}, digest string, path {_PROOF}, subroot string"))
 
 
-def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Every node at the foot of a segment, with its way from the root."""
     for batch in batches:
         for at in range(batch.num_rows):
@@ -214,7 +206,7 @@ def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests, ways = _ways(batch, at, np.arange(ARITY**height))
             n = len(digests)
             yield pa.RecordBatch.from_arrays(
-                [_same(batch["tree"], at, n), pa.array(rank * WIDTH + np.arange(n)), pa.array(digests), ways, _same(batch["subroot"], at, n)],
+                [_same(batch["tree"], at, n), pa.array(rank * width + np.arange(n)), pa.array(digests), ways, _same(batch["subroot"], at, n)],
                 ["tree", "rank", "digest", "path", "subroot"],
             )
 
