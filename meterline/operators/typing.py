@@ -1,7 +1,7 @@
 """From conformed text to typed trips.
 
 Text is trimmed and empty text becomes NULL; missing fare components are
-filled with zero; numbers are read leniently (``'1.0'`` is the integer 1)
+filled with zero where the text is empty; numbers are read leniently (``'1.0'`` is the integer 1)
 and text that is not a number becomes NULL, so it passes its rule as an
 empty value would.  Timestamps are checked against the trip-record pattern
 on the source text and read without any time zone.  Logged values are the
@@ -39,7 +39,7 @@ def typed_column(feed: str, name: str) -> Column:
     if name in feeds.MONEY_COLUMNS:
         v = t.try_cast("double")
         zero = name in feeds.CAB_ZERO_FILL or (feed == "green" and name in feeds.CAB_GREEN_ZERO_FILL)
-        return F.coalesce(v, F.lit(0.0)) if zero else v
+        return F.when(t.isNull(), 0.0).otherwise(v) if zero else v
     return t
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline import feeds
 from meterline.operators import trips as trip_ops
+from meterline.operators.joins import join_groups
 from meterline.operators.quantiles import approx_quantiles, group_stats, lower_quantile
 from meterline.plans import common
 from meterline.plans.reference_sql import VALID_CAB, VALID_TRIPS
@@ -206,7 +207,7 @@ def median_speed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = _with_grid(stats, "borough", [b for b, _ in feeds.BOROUGHS])
     med = lower_quantile(t.where(F.col("borough").isNotNull()), keys, "speed", 0.5, "median_speed",
                          stats=stats.where(F.col("borough").isNotNull()))
-    return grid.join(med, keys, "left").select(*keys, "median_speed")
+    return join_groups(grid, med, keys, "left").select(*keys, "median_speed")
 
 
 def monthly_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +229,7 @@ def approx_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [*MONTH_KEYS, "borough"]
     agg = t.groupBy(*keys).agg(F.percentile_approx("speed", 0.5, 10_000).alias("median_speed"))
     grid = _with_grid(agg, "borough", [b for b, _ in feeds.BOROUGHS])
-    return grid.join(agg.where(F.col("borough").isNotNull()), keys, "left").select(*keys, "median_speed")
+    return join_groups(grid, agg.where(F.col("borough").isNotNull()), keys, "left").select(*keys, "median_speed")
 
 
 def _cab_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,10 +315,9 @@ def airport_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = _with_grid(stats, "airport", [n for n, _ in feeds.AIRPORTS])
     timed = stats.where(F.col("airport").isNotNull())
     med = lower_quantile(t.where(F.col("airport").isNotNull()), keys, "minutes", 0.5, "median_minutes", stats=timed)
-    return (
-        grid.join(timed.select(*keys, F.col("_n").alias("trips")), keys, "left")
-        .join(med, keys, "left")
-        .select(*keys, F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), "median_minutes")
+    counted = join_groups(grid, timed.select(*keys, F.col("_n").alias("trips")), keys, "left")
+    return join_groups(counted, med, keys, "left").select(
+        *keys, F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), "median_minutes"
     )
 
 
@@ -332,10 +332,10 @@ def zone_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("minutes").isNotNull() & F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
     )
     keys = list(PAIR_KEYS)
-    stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes")))
+    stats = t.groupBy(*keys).agg(*group_stats(F.col("minutes"), sketch=False))
     med = lower_quantile(t, keys, "minutes", 0.5, "median_minutes", stats=stats)
     counts = stats.where(F.col("_n") > 0).select(*keys, F.col("_n").alias("trips"))
-    return counts.join(med, keys).select(*keys, "trips", "median_minutes")
+    return join_groups(counts, med, keys).select(*keys, "trips", "median_minutes")
 
 
 def approx_trip_minute_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

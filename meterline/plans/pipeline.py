@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterline import feeds
 from meterline.operators import typing as typing_ops
 from meterline.operators.conform import Registry, mapping_from_config
+from meterline.operators.joins import join_groups
 from meterline.operators.ordinals import ordinals_of
 from meterline.plans import integrate
 from meterline.session import checkpoint_root, output_path
@@ -83,7 +84,7 @@ def clean_lines(
         rows = stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
         kept = clean.groupBy("month").agg(F.count(F.lit(1)).alias("kept"))
         summaries.append(
-            rows.join(kept, "month", "left").select(
+            join_groups(rows, kept, ["month"], "left").select(
                 F.lit(feed).alias("dataset"), "month", "rows",
                 F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
             )
@@ -100,7 +101,7 @@ def clean_lines(
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
-    summary = summary.join(per_month, ["dataset", "month"], "left").select(
+    summary = join_groups(summary, per_month, ["dataset", "month"], "left").select(
         "dataset", "month", "rows", "kept", (F.col("rows") - F.col("kept")).alias("rejected"),
         F.coalesce("error_values", F.lit(0)).cast("long").alias("error_values"),
     )

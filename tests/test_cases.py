@@ -15,7 +15,7 @@ from meterline.functions.projection import ZONE_PROJECTION
 from meterline.operators import trips as trip_ops
 from meterline.operators import zones
 from meterline.operators.ordinals import row_ordinals
-from meterline.operators.quantiles import lower_quantile
+from meterline.operators.quantiles import group_stats, lower_quantile, narrowed_quantile
 from meterline.plans.catalog import schema_history
 from meterline.sources.tables import CAB_SCHEMA, HIRE_SCHEMA, SHAPES_SCHEMA
 
@@ -194,7 +194,8 @@ def test_ordinals_across_blocks(spark):
 
 @pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
 def test_lower_quantile_narrowing_matches_exact(spark, q):
-    """Groups larger than the exact bound go through the histogram rounds."""
+    """Groups larger than the exact bound go through sketches; the histogram rounds
+    that stand in for a sketch that misses find the same."""
     df = spark.range(0, 3000).select(
         (F.col("id") % 3).alias("g"),
         F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(
@@ -202,14 +203,17 @@ def test_lower_quantile_narrowing_matches_exact(spark, q):
         ).alias("v"),
     )
     small = {r.g: r.m for r in lower_quantile(df, ["g"], "v", q, "m").collect()}
-    narrowed = {r.g: r.m for r in lower_quantile(df, ["g"], "v", q, "m", max_exact=50, buckets=8).collect()}
+    sketched = {r.g: r.m for r in lower_quantile(df, ["g"], "v", q, "m", max_exact=50).collect()}
+    data = df.where("v IS NOT NULL").select("g", F.col("v").alias("_v"))
+    groups = data.groupBy("g").agg(*group_stats(F.col("_v"), sketch=False)).withColumn("_k", F.ceil(F.lit(q) * F.col("_n")))
+    narrowed = {r.g: r.m for r in narrowed_quantile(data, groups, ["g"], "m", max_exact=50, buckets=8).collect()}
     values = {}
     for r in df.collect():
         if r.v is not None:
             values.setdefault(r.g, []).append(r.v)
     brute = {g: sorted(v)[math.ceil(q * len(v)) - 1] for g, v in values.items()}
     assert small == brute
-    assert narrowed == brute
+    assert sketched == narrowed == brute
 
 
 def test_rules_cover_every_canonical_column():

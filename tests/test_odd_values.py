@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from meterline import feeds
 from meterline.functions import text
-from meterline.operators import distinct
+from meterline.operators import distinct, quantiles, typing
 from meterline.operators.quantiles import lower_quantile
 from meterline.operators.validate import non_negative, passes
 from meterline.plans import integrate, metrics
-from meterline.sources import raw_files, raw_lines
+from meterline.sources import raw_files, raw_lines, tables
 
 LINES = "file_path string, line_no long, line string"
 
@@ -56,7 +56,7 @@ def test_quantiles_keep_null_groups_and_outliers(spark, max_exact):
     values = [float(i) for i in range(40)] + [1e300, -1e308, 1e308]
     rows = [(k, v) for k in (None, "a") for v in values] + [("b", 3.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    out = lower_quantile(df, ["k"], "v", 0.5, "m", max_exact=max_exact, buckets=4)
+    out = lower_quantile(df, ["k"], "v", 0.5, "m", max_exact=max_exact)
     middle = sorted(values)[math.ceil(len(values) / 2) - 1]
     assert {r.k: r.m for r in out.collect()} == {None: middle, "a": middle, "b": 3.0}
 
@@ -143,3 +143,31 @@ def test_coordinates_are_counted_once_each(spark, scratch, sf_small):
         ("green", "2014-01", "pickup_latitude", 6, 3, 1, 1),
         ("yellow", "2009-01", "start_lon", 0, 0, 0, 0),
     }
+
+
+def test_large_groups_beyond_a_sketch(spark):
+    # So many values that a sketch no longer holds them all, one of them in a third of the rows.
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 2 == 0, "a").alias("k"), F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.xxhash64("id") / 2.0**63).alias("v")
+    )
+    exact = {r.k: r.m for r in lower_quantile(df, ["k"], "v", 0.5, "m").collect()}
+    assert {r.k: r.m for r in lower_quantile(df, ["k"], "v", 0.5, "m", max_exact=1000).collect()} == exact
+    stats = df.groupBy("k").agg(*quantiles.group_stats(F.col("v"), sketch=False))
+    assert {r.k: r.m for r in lower_quantile(df, ["k"], "v", 0.5, "m", max_exact=1000, stats=stats).collect()} == exact
+
+
+def test_months_missing_from_a_file_name(spark, tmp_path, sf_small):
+    cab = tables.cab_trips(spark, sf_small).withColumn("source_file", F.lit("trips.csv"))
+    cab.write.parquet(f"{tmp_path}/cab_trips.parquet")
+    tables.taxi_zones(spark, sf_small).write.parquet(f"{tmp_path}/taxi_zones.parquet")
+    speeds = metrics.monthly_median_speed(spark, str(tmp_path)).collect()
+    assert {r.month for r in speeds} == {None} and any(r.median_speed for r in speeds)
+    assert any(r.median_speed for r in metrics.approx_median_speed(spark, str(tmp_path)).collect())
+    assert metrics.zone_pair_travel_time(spark, str(tmp_path)).count() > 0
+    assert sum(r.trips for r in metrics.airport_time_by_month(spark, str(tmp_path)).collect()) > 0
+
+
+def test_a_fare_that_cannot_be_read_is_not_zero(spark):
+    rows = [("12,50",), (" ",), (None,), (" 2.5 ",)]
+    df = spark.createDataFrame(rows, "fare_amount string")
+    assert [r[0] for r in df.select(typing.typed_column("yellow", "fare_amount")).collect()] == [None, 0.0, 0.0, 2.5]
