@@ -1,8 +1,8 @@
-"""Inverse Lambert conformal conic projection as column arithmetic.
+"""Lambert conformal conic projection, both ways, as column arithmetic.
 
-Zone polygons come in projected US survey feet.  The inverse follows the
-two-standard-parallel ellipsoidal formulas of J. P. Snyder, *Map Projections:
-A Working Manual* (USGS Professional Paper 1395, 1987), chapter 15; latitude
+Zone polygons come in projected US survey feet.  The formulas are the
+two-standard-parallel ellipsoidal ones of J. P. Snyder, *Map Projections:
+A Working Manual* (USGS Professional Paper 1395, 1987), chapter 15; the inverse's latitude
 is the fixed point of the conformal-latitude equation, iterated inside the
 JVM with ``aggregate``.  No datum shift is applied.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,21 @@ class LambertConic:
         rho0 = self.semi_major_m * big_f * t0**n
         return n, big_f, rho0
 
+    def forward(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        """Projected (x, y) of longitude and latitude in degrees; NULL at and beyond the
+        poles and beyond 180 degrees."""
+        n, big_f, rho0 = self.constants
+        e = self.e
+        ok = lon.between(-180.0, 180.0) & (lat > -90.0) & (lat < 90.0)
+        phi = F.radians(lat)
+        s = F.lit(e) * F.sin(phi)
+        t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - s) / (1 + s), F.lit(e / 2))
+        rho = F.lit(self.semi_major_m * big_f) * F.pow(t, F.lit(n))
+        theta = F.radians(lon - F.lit(self.central_lon_deg)) * n
+        x = rho * F.sin(theta) / self.unit_m + self.false_easting
+        y = (F.lit(rho0) - rho * F.cos(theta)) / self.unit_m + self.false_northing
+        return F.when(ok, x), F.when(ok, y)
+
     def inverse(self, x: Column, y: Column, iterations: int = 10) -> tuple[Column, Column]:
         """(longitude, latitude) in degrees of projected (x, y)."""
         n, big_f, rho0 = self.constants
@@ -93,6 +108,20 @@ ZONE_PROJECTION = LambertConic(
 )
 
 
+def project_points(
+    df: DataFrame, lon: str, lat: str, x: str = "x", y: str = "y", projection: LambertConic = ZONE_PROJECTION
+) -> DataFrame:
+    """``df`` with the projected coordinates ``x, y`` of its points in degrees."""
+    return df.withColumns(dict(zip((x, y), projection.forward(F.col(lon), F.col(lat)))))
+
+
+def unproject_points(
+    df: DataFrame, x: str, y: str, lon: str = "lon", lat: str = "lat", projection: LambertConic = ZONE_PROJECTION
+) -> DataFrame:
+    """``df`` with the longitude and latitude in degrees of its projected points."""
+    return df.withColumns(dict(zip((lon, lat), projection.inverse(F.col(x), F.col(y)))))
+
+
 def reproject_rings(rings: Column, projection: LambertConic = ZONE_PROJECTION) -> Column:
     """Every vertex of an ``array<array<struct<x,y>>>`` mapped to (lon, lat)."""
 

@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "late_trip_report": quality.late_trip_report,
     "legacy_coordinate_outliers": integrate.legacy_coordinate_outliers,
     "legacy_zone_coverage": integrate.legacy_zone_coverage,
+    "metered_below_straight_line": integrate.metered_below_straight_line,
     "missing_zone_share": quality.missing_zone_share,
     "monthly_avg_receipt": metrics.monthly_avg_receipt,
     "monthly_avg_tip": metrics.monthly_avg_tip,
@@ -78,6 +79,7 @@ JOBS: dict[str, Job] = {
     "stream_monthly_trip_count": streams.stream_monthly_trip_count,
     "stream_raw_ingest": raw_ingest.stream_raw_ingest,
     "stream_validation_errors": streams.stream_validation_errors,
+    "trailing_year_median_speed": metrics.trailing_year_median_speed,
     "trip_measures": trips.trip_measures,
     "unmapped_header_columns": catalog.unmapped_header_columns,
     "validate_integrated_lines": pipeline.validate_integrated_lines,

@@ -10,9 +10,10 @@ unmapped input columns are dropped.
 The choice is made once per file, on the one-row-per-file header table
 (``_pick_<target>`` and ``_idx_<name>`` columns), and travels to the data
 lines with the broadcast header join; a data line then only indexes its
-field array.  Derivations are looked up by name in a registry; a derivation
-is a ``DataFrame`` step (so it may join, as the zone lookup does) that adds
-one column from its argument columns.
+field array.  Derivations are looked up by name in a registry, which takes three
+kinds: functions from columns to a column, functions on Arrow arrays for what
+columns cannot express, and ``DataFrame`` steps, which may join as the zone lookup
+does.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections import OrderedDict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,38 @@ class Registry:
     def register(self, name: str, fn: Derivation) -> None:
         self.derivations[name] = fn
 
+    def register_column(self, name: str, fn: Callable[..., Column]) -> None:
+        """``fn`` takes one text column per parameter and returns a column."""
+        self.register(name, lambda df, args, out, context: df.withColumn(out, fn(*args)))
+
+    def register_arrow(self, name: str, fn: Callable[..., pa.Array], returns: str = "string", side: object = None) -> None:
+        """``fn`` takes one Arrow array of texts per parameter, and ``side`` after them
+        if given, and returns an array of as many values of the type ``returns``.
+
+        It runs in Python workers, a batch of rows at a time.  ``side`` is data that
+        every call needs, such as a lookup; it is sent to each executor once."""
+
+        def step(df: DataFrame, args: Sequence[Column], out: str, context: Mapping) -> DataFrame:
+            held = df.sparkSession.sparkContext.broadcast(side)
+
+            def call(rows: pa.Array) -> pa.Array:
+                return fn(*rows.flatten(), *([] if held.value is None else [held.value]))
+
+            return df.withColumn(out, F.arrow_udf(call, returns)(F.struct(*args)))
+
+        self.register(name, step)
+
     def get(self, name: str) -> Derivation:
         if name not in self.derivations:
             raise KeyError(f"no derivation named {name!r}")
         return self.derivations[name]
 
 
+def _named(name: str) -> Column:
+    """The column of exactly this name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _idx_col(name: str) -> str:
     return "_idx_" + name
 
@@ -87,7 +115,7 @@ def resolve(headers: DataFrame, mapping: Mapping[str, Sequence], header_col: str
 def field_value(name: str, fields: str = "fields") -> Column:
     """The text of a header name's field; NULL when the field is missing or
     empty.  Only evaluated where the name is present."""
-    i = F.col(_idx_col(name))
+    i = _named(_idx_col(name))
     return F.nullif(F.try_element_at(F.col(fields), i), F.lit(""))
 
 
@@ -97,15 +125,15 @@ def conform(parsed: DataFrame, mapping: Mapping[str, Sequence], registry: Regist
     targets, in mapping order, after the ``keep`` columns."""
     context = context or {}
     df = parsed
-    derived: dict[tuple[str, str], str] = {}
+    derived: dict[tuple[str, str, int], str] = {}
     for target, sources in mapping.items():
-        pick = F.col(_pick_col(target))
-        by_name: OrderedDict[str, list[tuple[int, Derive]]] = OrderedDict()
+        pick = _named(_pick_col(target))
+        # Sources that differ only in their parameters share one call.
+        calls: OrderedDict[tuple[str, int], list[tuple[int, Derive]]] = OrderedDict()
         for k, s in enumerate(sources, start=1):
             if isinstance(s, Derive):
-                by_name.setdefault(s.name, []).append((k, s))
-        for name, alts in by_name.items():
-            n_args = len(alts[0][1].params)
+                calls.setdefault((s.name, len(s.params)), []).append((k, s))
+        for (name, n_args), alts in calls.items():
             args = []
             for a in range(n_args):
                 expr = None
@@ -113,16 +141,16 @@ def conform(parsed: DataFrame, mapping: Mapping[str, Sequence], registry: Regist
                     v = field_value(d.params[a])
                     expr = F.when(pick == k, v) if expr is None else expr.when(pick == k, v)
                 args.append(expr)
-            out = f"_drv_{target}_{name}"
+            out = f"_drv_{len(derived)}"
             df = registry.get(name)(df, args, out, context)
-            derived[(target, name)] = out
+            derived[(target, name, n_args)] = out
     outs = []
     for target, sources in mapping.items():
-        pick = F.col(_pick_col(target))
+        pick = _named(_pick_col(target))
         expr = None
         for k, s in enumerate(sources, start=1):
             if isinstance(s, Derive):
-                v = F.col(derived[(target, s.name)]).cast("string")
+                v = F.col(derived[(target, s.name, len(s.params))]).cast("string")
             else:
                 v = field_value(s)
             expr = F.when(pick == k, v) if expr is None else expr.when(pick == k, v)

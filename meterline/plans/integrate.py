@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import feeds
+from meterline.functions.projection import project_points
 from meterline.operators import conform as conform_ops
 from meterline.operators import zones as zone_ops
 from meterline.session import output_path, session_key
@@ -67,7 +68,8 @@ def conform_lines(
         headers = raw_lines.file_headers(lines)
     headers = conform_ops.resolve(headers, mapping)
     parsed = raw_lines.parsed_lines(lines, headers)
-    needs_zone = any(isinstance(s, feeds.Derive) for srcs in mapping.values() for s in srcs)
+    derived = {s.name for sources in mapping.values() for s in sources if isinstance(s, feeds.Derive)}
+    needs_zone = any(registry.get(name) is _zone_derivation for name in derived)
     context = {"zone_grid": zone_grid(spark, data_dir), "grid_key": grid_key(data_dir)} if needs_zone else {}
     return conform_ops.conform(
         parsed, mapping, registry, context,
@@ -137,14 +139,15 @@ ZONE_MAPPING = OrderedDict(
 )
 
 
-def trip_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cab data lines whose header holds a coordinate pair: the parsed
-    pickup and dropoff points and their zones."""
+def trip_points(spark: SparkSession, data_dir: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Cab data lines whose header holds a coordinate pair: the parsed pickup and
+    dropoff points, and the text of the ``kept`` columns of the current layout."""
     lines = tables.trip_lines(spark, data_dir)
     lines = lines.where(
         raw_lines.files.file_name_filter("green") | raw_lines.files.file_name_filter("yellow")
     ).where(raw_lines.files.file_dataset("file_path").isin(*feeds.CAB_FEEDS))
-    headers = conform_ops.resolve(raw_lines.file_headers(lines), ZONE_MAPPING)
+    aliases = {name: feeds.MAPPINGS["yellow"][name] for name in kept}
+    headers = conform_ops.resolve(raw_lines.file_headers(lines), {**ZONE_MAPPING, **aliases})
     headers = headers.where((F.col("_pick_pickup") > 0) | (F.col("_pick_dropoff") > 0))
     parsed = raw_lines.parsed_lines(lines, headers)
     cols = {}
@@ -156,7 +159,15 @@ def trip_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
                 v = conform_ops.field_value(d.params[a])
                 expr = F.when(pick == k, v) if expr is None else expr.when(pick == k, v)
             cols[f"{end}_{coord}"] = zone_ops.coordinate(expr)
-    pts = parsed.select("file_path", "line_no", "dataset", "month", *[c.alias(n) for n, c in cols.items()])
+    for name, sources in aliases.items():
+        chosen = [F.when(F.col(f"_pick_{name}") == k, conform_ops.field_value(s)) for k, s in enumerate(sources, start=1)]
+        cols[name] = F.coalesce(*chosen)
+    return parsed.select("file_path", "line_no", "dataset", "month", *[c.alias(n) for n, c in cols.items()])
+
+
+def trip_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of :func:`trip_points` and their zones."""
+    pts = trip_points(spark, data_dir)
     grid = zone_grid(spark, data_dir)
     key = grid_key(data_dir)
     pts = zone_ops.assign_zone(pts, "pickup_lon", "pickup_lat", "pickup_zone", grid, grid_key=key)
@@ -168,6 +179,26 @@ def assign_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_zone_points(spark, data_dir).select("file_path", "line_no", "pickup_zone", "dropoff_zone")
 
 
+FEET_PER_MILE = 5280
+
+
+def metered_below_straight_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy cab lines with their ends in projected feet, the straight line between
+    them and whether the metered distance is shorter, which no real trip can be."""
+    points = trip_points(spark, data_dir, ["trip_distance"])
+    for end in ("pickup", "dropoff"):
+        points = project_points(points, f"{end}_lon", f"{end}_lat", f"{end}_x", f"{end}_y")
+    across, up = F.col("dropoff_x") - F.col("pickup_x"), F.col("dropoff_y") - F.col("pickup_y")
+    straight = F.round(F.sqrt(across * across + up * up) / FEET_PER_MILE, 2)
+    text = F.trim("trip_distance")
+    number = F.when(text.rlike(zone_ops.DECIMAL_TEXT), text.try_cast("double"))
+    measured = points.withColumns({"straight_miles": straight, "metered_miles": F.when(F.abs(number) < float("inf"), number)})
+    return measured.select(
+        "file_path", "line_no", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y", "straight_miles", "metered_miles",
+        (F.col("metered_miles") < F.col("straight_miles")).alias("too_short"),
+    )
+
+
 def legacy_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per legacy file: lines, usable points and zoned points per trip end."""
     p = trip_zone_points(spark, data_dir)

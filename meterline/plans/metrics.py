@@ -9,17 +9,22 @@ money is summed as exact cents.  Medians use the exact lower quantile of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import feeds
+from meterline.functions.files import file_month, month_start
 from meterline.operators import trips as trip_ops
 from meterline.operators.joins import join_groups
-from meterline.operators.quantiles import approx_quantiles, group_stats, lower_quantile
+from meterline.operators.quantiles import approx_quantiles, group_stats, lower_quantile, quantile_sketch, usable
 from meterline.plans import common
 from meterline.plans.reference_sql import VALID_CAB, VALID_TRIPS
 from meterline.session import checkpoint_root, output_path
-from meterline.sources.sinks import store, write_json_documents
+from meterline.sources.sinks import store, write_json_documents, write_table
 
 MONTH_KEYS = ("dataset", "month")
 
@@ -167,15 +172,20 @@ def monthly_series_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ medians
-def _timed_cab(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = trip_ops.cab_trip_view(common.cab(spark, data_dir))
+def _timed_cab(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    cab = common.cab(spark, data_dir)
+    if months is not None:
+        # The containment tests reach the Parquet reader; the exact month follows.
+        named = [F.col("source_file").contains(m) for m in months]
+        cab = cab.where(reduce(or_, named, F.lit(False))).where(file_month("source_file").isin(*months))
+    v = trip_ops.cab_trip_view(cab)
     return v.withColumn("minutes", F.col("seconds").cast("double") / F.lit(60.0))
 
 
-def _cab_with_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cab_with_boroughs(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """All valid cab trips; ``borough`` is the common borough of both ends
     when it is one of the five (else NULL); ``speed`` needs both times."""
-    t = with_boroughs(spark, data_dir, _timed_cab(spark, data_dir))
+    t = with_boroughs(spark, data_dir, _timed_cab(spark, data_dir, months))
     names = [b for b, _ in feeds.BOROUGHS]
     same = (F.col("pu_borough") == F.col("do_borough")) & F.col("pu_borough").isin(*names)
     return t.select(
@@ -232,6 +242,45 @@ def approx_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_groups(grid, agg.where(F.col("borough").isNotNull()), keys, "left").select(*keys, "median_speed")
 
 
+def store_speed_sketches(spark: SparkSession, data_dir: str, path: str, months: Sequence[str] | None = None) -> None:
+    """Store at ``path`` one sketch of the trip speeds of every feed, month and borough,
+    and one row without a borough for each month's other trips.
+
+    With ``months`` only their files' trips are read and only they are replaced;
+    they should include those whose files are gone, which then have no rows left."""
+    t = _cab_with_boroughs(spark, data_dir, months).where("month IS NOT NULL")
+    speed = F.when(F.col("borough").isNotNull(), F.col("speed"))
+    found = t.groupBy(*MONTH_KEYS, "borough").agg(F.count(usable(speed)).alias("trips"), quantile_sketch(speed).alias("sketch"))
+    write_table(found, path, ("month",), dynamic=months is not None, cluster=True)
+
+
+def trailing_medians(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """``dataset, month, borough, trips, median_speed`` over each month and those
+    before it, ``months`` in all, from stored sketches alone.
+
+    There is a row for each of the five boroughs and every month that has a row in
+    ``sketches``; without speeds the median is NULL."""
+    start = month_start("month").cast("date")
+    later = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    reached = sketches.where("borough IS NOT NULL AND trips > 0").withColumn("later", later)
+    reached = reached.withColumn("month", F.date_format(F.add_months(start, F.col("later")), "yyyy-MM"))
+    keys = [*MONTH_KEYS, "borough"]
+    pooled = reached.groupBy(*keys).agg(F.sum("trips").alias("trips"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    grid = _with_grid(sketches, "borough", [b for b, _ in feeds.BOROUGHS])
+    median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))
+    return grid.join(pooled, keys, "left").select(
+        *keys, F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), median.alias("median_speed")
+    )
+
+
+def trailing_year_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median borough speeds over the year up to each month.  A new month
+    takes :func:`store_speed_sketches` with that month and no older trips."""
+    path = output_path(spark, data_dir, "speed_sketches")
+    store_speed_sketches(spark, data_dir, path)
+    return trailing_medians(spark.read.parquet(path).withColumn("month", F.col("month").cast("string")))
+
+
 def _cab_with_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid cab trips; ``airport`` named when the trip runs from
     Midtown to an airport (else NULL), with its pickup hour and minutes."""

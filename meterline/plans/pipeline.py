@@ -12,7 +12,9 @@ import json
 from collections import OrderedDict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import feeds
@@ -121,9 +123,37 @@ EXAMPLE_USER_MAPPING_JSON = """
                   {"type": "function", "content": {"func_name": "zone", "params": ["start_lon", "start_lat"]}}],
   "fare": [{"type": "column", "content": "fare_amount"}, {"type": "column", "content": "fare_amt"}],
   "tip": [{"type": "column", "content": "tip_amount"}, {"type": "column", "content": "tip_amt"}],
-  "paid_by": [{"type": "column", "content": "payment_type"}]
+  "minutes": [{"type": "function", "content": {"func_name": "minutes", "params": ["tpep_pickup_datetime", "tpep_dropoff_datetime"]}},
+              {"type": "function", "content": {"func_name": "minutes", "params": ["lpep_pickup_datetime", "lpep_dropoff_datetime"]}},
+              {"type": "function", "content": {"func_name": "minutes", "params": ["pickup_datetime", "dropoff_datetime"]}},
+              {"type": "function", "content": {"func_name": "minutes", "params": ["trip_pickup_datetime", "trip_dropoff_datetime"]}}],
+  "paid_by": [{"type": "function", "content": {"func_name": "payment_name", "params": ["payment_type"]}}]
 }
 """
+
+
+def _minutes(start: Column, end: Column) -> Column:
+    """Minutes between two times as files write them; NULL if either can't be read."""
+    taken = end.try_cast("timestamp_ntz") - start.try_cast("timestamp_ntz")
+    return F.round(taken.cast("long") / 60, 2)
+
+
+#: What files have called the ways to pay, by the start of the text in lower case.
+PAYMENT_NAMES = {
+    "1": "card", "2": "cash", "3": "no charge", "4": "dispute", "5": "unknown", "6": "voided",
+    "cr": "card", "ca": "cash", "cs": "cash", "no": "no charge", "di": "dispute", "un": "unknown", "vo": "voided",
+}
+
+
+def _payment_name(codes: pa.Array, names: Mapping[str, str]) -> pa.Array:
+    starts = pc.utf8_slice_codeunits(pc.utf8_lower(pc.utf8_trim_whitespace(codes)), 0, 2).dictionary_encode()
+    return pa.array([names.get(start) for start in starts.dictionary.to_pylist()], pa.string()).take(starts.indices)
+
+
+#: The functions that the example mapping names, besides ``zone``.
+EXAMPLE_REGISTRY = Registry(dict(integrate.DEFAULT_REGISTRY.derivations))
+EXAMPLE_REGISTRY.register_column("minutes", _minutes)
+EXAMPLE_REGISTRY.register_arrow("payment_name", _payment_name, side=PAYMENT_NAMES)
 EXAMPLE_USER_MAPPING = mapping_from_config(json.loads(EXAMPLE_USER_MAPPING_JSON, object_pairs_hook=OrderedDict))
 
 
@@ -135,8 +165,8 @@ def conform_with_mapping(spark: SparkSession, data_dir: str, mapping: Mapping[st
 
 
 def conform_with_user_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cab file conformed with a five-column user mapping that mixes
-    renamed sources and coordinate-to-zone derivations."""
-    parts = [conform_with_mapping(spark, data_dir, EXAMPLE_USER_MAPPING, f).withColumn("dataset", F.lit(f))
+    """Every cab file conformed with a user mapping that mixes renamed sources, zones
+    of coordinates, a column function and an Arrow function with a lookup."""
+    parts = [conform_with_mapping(spark, data_dir, EXAMPLE_USER_MAPPING, f, EXAMPLE_REGISTRY).withColumn("dataset", F.lit(f))
              for f in feeds.CAB_FEEDS]
     return parts[0].unionByName(parts[1])

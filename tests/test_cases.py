@@ -262,7 +262,7 @@ def test_mapping_from_config_and_unknown_derivation(spark, sf_small):
     from meterline.plans import pipeline
 
     m = mapping_from_config(json.loads(pipeline.EXAMPLE_USER_MAPPING_JSON, object_pairs_hook=OrderedDict))
-    assert list(m) == ["pickup_time", "pickup_zone", "fare", "tip", "paid_by"]
+    assert list(m) == ["pickup_time", "pickup_zone", "fare", "tip", "minutes", "paid_by"]
     assert m["pickup_zone"][1] == feeds.Derive("zone", ("pickup_longitude", "pickup_latitude"))
     df = pipeline.conform_with_user_mapping(spark, sf_small)
     assert df.where(F.col("pickup_time").isNull()).count() == 0
