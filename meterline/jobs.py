@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import catalog, integrate, metrics, pipeline, quality, trips
+from meterline.plans import catalog, integrate, metrics, pipeline, quality, rejected, trips
 from meterline.streaming import jobs as streams
-from meterline.streaming import raw_ingest
+from meterline.streaming import raw_ingest, schema_history
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     "file_row_ordinals": catalog.file_row_ordinals,
     "header_format_report": catalog.header_format_report,
     "header_layout_inventory": catalog.header_layout_inventory,
+    "hire_overtakes_cabs": trips.hire_overtakes_cabs,
     "hire_validation_errors": quality.hire_validation_errors,
     "hourly_trip_profile": trips.hourly_trip_profile,
     "integrate_fhv_files": integrate.integrate_fhv_files,
@@ -71,6 +72,7 @@ JOBS: dict[str, Job] = {
     "redo_month_partition": integrate.redo_month_partition,
     "rejected_row_counts": quality.rejected_row_counts,
     "reproject_zone_shapes": integrate.reproject_zone_shapes,
+    "return_rejected_lines": rejected.return_rejected_lines,
     "same_borough_trips": trips.same_borough_trips,
     "schema_change_months": catalog.schema_change_months,
     "speed_by_borough_wide": metrics.speed_by_borough_wide,
@@ -78,6 +80,7 @@ JOBS: dict[str, Job] = {
     "stream_file_catalog": streams.stream_file_catalog,
     "stream_monthly_trip_count": streams.stream_monthly_trip_count,
     "stream_raw_ingest": raw_ingest.stream_raw_ingest,
+    "stream_schema_history": schema_history.stream_schema_history,
     "stream_validation_errors": streams.stream_validation_errors,
     "trailing_year_median_speed": metrics.trailing_year_median_speed,
     "trip_measures": trips.trip_measures,

@@ -131,7 +131,7 @@ def catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("scope", "measure", "s.stat", "s.value")
 
 
-def _removed(prev: Column, cur: Column) -> Column:
+def names_removed(prev: Column, cur: Column) -> Column:
     """Names of ``prev`` absent from ``cur``, in order, duplicates kept."""
     return F.filter(prev, lambda x: ~F.array_contains(cur, x))
 
@@ -141,8 +141,8 @@ def schema_history(c: DataFrame) -> DataFrame:
     prev = F.coalesce(F.lag("schema").over(w), F.col("schema"))
     return c.select(
         "dataset", "month", "file", "schema",
-        _removed(prev, F.col("schema")).alias("removed"),
-        _removed(F.col("schema"), prev).alias("added"),
+        names_removed(prev, F.col("schema")).alias("removed"),
+        names_removed(F.col("schema"), prev).alias("added"),
     )
 
 

@@ -12,6 +12,7 @@ from meterline.operators import trips as trip_ops
 from meterline.plans import common
 from meterline.plans.reference_sql import VALID_CAB, VALID_HIRE, VALID_TRIPS
 from meterline.plans.metrics import with_boroughs
+from meterline.sources import tables
 
 
 def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,37 @@ def zone_monthly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hire_overtakes_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the first month with more for-hire than cab trips from it, the month
+    since when there always were more, and the trips of both kinds from then on."""
+    hire = F.col("dataset").isin(*feeds.HIRE_FEEDS)
+    monthly = _valid_trips(spark, data_dir).where("pulocationid IS NOT NULL AND month IS NOT NULL").groupBy("pulocationid", "month").agg(
+        F.count_if(~hire).alias("cab"), F.count_if(hire).alias("hire")
+    )
+    more = F.col("hire") > F.col("cab")
+    since = F.every(more).over(Window.partitionBy("pulocationid").orderBy(F.desc("month")))
+    zones = monthly.withColumn("lasting", since).groupBy("pulocationid").agg(
+        F.min(F.when(more, F.col("month"))).alias("first_month"),
+        F.min(F.when(F.col("lasting"), F.col("month"))).alias("lasting_month"),
+        F.sum(F.when(F.col("lasting"), F.col("cab"))).alias("cab_trips"),
+        F.sum(F.when(F.col("lasting"), F.col("hire"))).alias("hire_trips"),
+    )
+    listed = tables.taxi_zones(spark, data_dir).select("location_id", "borough", "zone")
+    return listed.join(zones, listed["location_id"] == zones["pulocationid"], "left").drop("pulocationid")
+
+
+HIRE_OVERTAKES_CABS_SQL = f"""
+WITH monthly AS (
+  SELECT pulocationid, month, count(*) FILTER (dataset IN ('yellow', 'green')) AS cab, count(*) FILTER (dataset IN ('fhv', 'fhvhv')) AS hire
+  FROM ({VALID_TRIPS}) WHERE pulocationid IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, NOT EXISTS (SELECT 1 FROM monthly l WHERE l.pulocationid = m.pulocationid AND l.month >= m.month AND l.hire <= l.cab) AS lasting
+           FROM monthly m)
+SELECT z.location_id, z.borough, z.zone, min(month) FILTER (hire > cab) AS first_month, min(month) FILTER (lasting) AS lasting_month,
+       sum(cab) FILTER (lasting) AS cab_trips, sum(hire) FILTER (lasting) AS hire_trips
+FROM taxi_zones z LEFT JOIN marked ON pulocationid = location_id GROUP BY ALL
+"""
+
+
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips per pickup and dropoff borough, feed and month."""
     t = with_boroughs(spark, data_dir, _valid_trips(spark, data_dir))

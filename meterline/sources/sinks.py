@@ -92,3 +92,26 @@ def read_series_json(spark, path: str) -> DataFrame:
     return docs.select(*keys, F.inline(F.arrays_zip("months", "values"))).withColumnRenamed(
         "months", "month"
     ).withColumnRenamed("values", "value")
+
+
+def write_line_files(lines: DataFrame, folder: str) -> str:
+    """Write every ``file_path`` of ``lines`` (``file_path, line_no, line``) as a text
+    file at that path below ``folder``, its lines in order.  A file is written by one
+    task, line by line."""
+    from pyspark.sql import functions as F
+
+    spark = lines.sparkSession
+    staging = f"{folder}-parts"
+    numbered = lines.select(F.xxhash64("file_path").alias("file"), "line_no", F.col("line").alias("value"))
+    ordered = numbered.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
+    ordered.write.mode("overwrite").partitionBy("file").text(staging, lineSep="\n")
+    # Only files are renamed here, one call each; their content stays where it is.
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
+    for row in lines.select("file_path", F.xxhash64("file_path").alias("file")).distinct().toLocalIterator():
+        target = path(path(folder), row.file_path)
+        fs.mkdirs(target.getParent())
+        (part,) = fs.globStatus(path(f"{staging}/file={row.file}/part-*"))
+        if not fs.rename(part.getPath(), target):
+            raise OSError(f"cannot write {target}")
+    return folder
