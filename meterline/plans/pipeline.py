@@ -12,8 +12,6 @@ import json
 from collections import OrderedDict
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,15 +143,15 @@ PAYMENT_NAMES = {
 }
 
 
-def _payment_name(codes: pa.Array, names: Mapping[str, str]) -> pa.Array:
-    starts = pc.utf8_slice_codeunits(pc.utf8_lower(pc.utf8_trim_whitespace(codes)), 0, 2).dictionary_encode()
-    return pa.array([names.get(start) for start in starts.dictionary.to_pylist()], pa.string()).take(starts.indices)
+def _payment_name(code: Column) -> Column:
+    names = F.create_map(*[F.lit(x) for pair in PAYMENT_NAMES.items() for x in pair])
+    return F.try_element_at(names, F.substring(F.lower(F.trim(code)), 1, 2))
 
 
 #: The functions that the example mapping names, besides ``zone``.
 EXAMPLE_REGISTRY = Registry(dict(integrate.DEFAULT_REGISTRY.derivations))
 EXAMPLE_REGISTRY.register_column("minutes", _minutes)
-EXAMPLE_REGISTRY.register_arrow("payment_name", _payment_name, side=PAYMENT_NAMES)
+EXAMPLE_REGISTRY.register_column("payment_name", _payment_name)
 EXAMPLE_USER_MAPPING = mapping_from_config(json.loads(EXAMPLE_USER_MAPPING_JSON, object_pairs_hook=OrderedDict))
 
 
@@ -166,7 +164,7 @@ def conform_with_mapping(spark: SparkSession, data_dir: str, mapping: Mapping[st
 
 def conform_with_user_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cab file conformed with a user mapping that mixes renamed sources, zones
-    of coordinates, a column function and an Arrow function with a lookup."""
+    of coordinates and functions of its own."""
     parts = [conform_with_mapping(spark, data_dir, EXAMPLE_USER_MAPPING, f, EXAMPLE_REGISTRY).withColumn("dataset", F.lit(f))
              for f in feeds.CAB_FEEDS]
     return parts[0].unionByName(parts[1])
