@@ -3,8 +3,9 @@
 The source of every container element is hashed, and the hashes are counted
 per host, once for each distinct article.  An element that recurs with many
 articles of its host belongs to the site's template and is deleted with all it holds; so are elements whose tag or
-class names a menu, footer, advert or the like, unless they hold an article.  Of what is left, the article
-is the text, or the whole body where a page marks no article."""
+class names a menu, footer, advert or the like, unless they hold the article.  Of what is left, the article
+is the text, or the whole body where a page marks no article.  Reader comments and related stories are often marked
+as articles too; they are no articles where the page has one outside such parts."""
 
 from __future__ import annotations
 
@@ -40,49 +41,58 @@ _DROPPED = set(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template"
     " textarea title".split()
 )
-#: Whole class names, ids and roles of what is not content.
+#: Class names, ids and roles of what is not content, with or without a word for the part of the page they make up.
 _DROPPED_NAMES = set(
-    "ad ads ad-banner ad-container ad-slot ad-wrapper advert advertisement adverts alert banner breadcrumb breadcrumbs"
-    " comment comments comment-form comment-list comments-area comments-section complementary consent contentinfo"
-    " cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus_thread footer footer-nav header"
-    " main-menu main-nav main-navigation masthead menu modal nav nav-bar nav-menu navbar navigation newsletter"
-    " newsletter-signup notice notices page-footer popup promo promoted related related-articles related-posts share"
-    " share-bar share-buttons share-links sharing sidebar sidebar-left sidebar-right site-footer site-header site-nav"
-    " site-navigation social social-icons social-links social-media social-share sponsor sponsored subscribe widget"
-    " widget-area".split()
+    "ad ads ad-banner ad-slot advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist"
+    " comments comment-form comment-respond complementary consent contentinfo cookie cookies cookie-banner cookie-bar"
+    " cookie-consent cookie-notice disqus disqus_thread footer footer-nav header main-menu main-nav main-navigation"
+    " masthead menu modal nav nav-bar nav-menu navbar navigation newsletter newsletter-signup notice notices page-footer"
+    " popup promo promoted related related-articles related-posts share share-bar share-buttons share-links sharing"
+    " sidebar sidebar-left sidebar-right site-footer site-header site-nav site-navigation social social-icons"
+    " social-links social-media social-share sponsor sponsored subscribe widget".split()
 )
+_PART = re.compile(r"(?:[-_]+(?:area|block|body|box|container|inner|item|list|outer|section|wrap|wrapper|[0-9]+))+\Z")
+_COMMENTS = {"comment", "comments", "commentlist"}
 #: Elements that no name drops, and those that no id drops, as ids of headings and paragraphs tell their subject.
-_NEVER_BY_NAME = set("html body main article".split())
+_NEVER_BY_NAME = set("html body main".split())
 _NEVER_BY_ID = set("h1 h2 h3 h4 h5 h6 p".split())
 
 
 class _Element:
-    __slots__ = ("tag", "start", "above", "dropped", "named", "in_article", "holds_article")
+    """``holds_article``: an element marked as article or main is in it.
+    ``holds_story``: one that lies in no part named as something else."""
+
+    __slots__ = ("tag", "start", "above", "dropped", "named", "in_article", "holds_article", "holds_story")
 
     def __init__(self, tag: str, start: int, above: _Element | None, dropped: bool, named: bool, in_article: bool):
         self.tag, self.start, self.above = tag, start, above
         self.dropped, self.named, self.in_article = dropped, named, in_article
-        self.holds_article = False
+        self.holds_article = tag == "article"
+        self.holds_story = False
 
     def is_content(self) -> bool:
-        """Known once the page is read: a name does not drop what holds an article."""
-        element = self
-        while element:
-            if element.dropped or element.named and not element.holds_article:
-                return False
-            element = element.above
-        return True
+        """Known once the page is read: a name does not drop what holds the article."""
+        around = [self]
+        while around[-1].above:
+            around.append(around[-1].above)
+        has_story = around[-1].holds_story
+        return not any(e.dropped or e.named and not (e.holds_story if has_story else e.holds_article) for e in around)
 
 
-def _names_dropped(tag: str, attributes: str) -> bool:
+def _names_dropped(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a name tells that the element is not content.  The header of an
+    article is, and an article is unless it is named a comment."""
     if tag in _NEVER_BY_NAME:
         return False
-    return any(
-        name in _DROPPED_NAMES
+    names = {
+        _PART.sub("", name)
         for kind, value in _NAMES.findall(attributes)
         if kind.lower() != "id" or tag not in _NEVER_BY_ID
         for name in value.strip("\"'").lower().split()
-    )
+    }
+    if in_article:
+        names.discard("header")
+    return not names.isdisjoint(_COMMENTS if tag == "article" else _DROPPED_NAMES)
 
 
 def _walk(html: str, on_text: Callable, on_break: Callable, on_close: Callable) -> None:
@@ -125,11 +135,18 @@ def _walk(html: str, on_text: Callable, on_break: Callable, on_close: Callable)
         elif name in _BLOCKS and open_[-1].tag == "p":
             close(len(open_) - 1, end)
         above, is_article = open_[-1], name in ("article", "main")
+        named = _names_dropped(name, tag[3] or "", above.in_article)
         if is_article:
             for element in open_:
                 element.holds_article = True
-        named = _names_dropped(name, tag[3] or "")
-        open_.append(_Element(name, end, above, name in _DROPPED, named, above.in_article or is_article))
+            if name == "main":
+                holders = open_[1:]  # the page's story may still be an article in it
+            else:
+                holders = [] if named or any(element.named for element in open_) else open_
+            for element in holders:
+                element.holds_story = True
+        dropped = name in _DROPPED and not (name == "header" and above.in_article)
+        open_.append(_Element(name, end, above, dropped, named, above.in_article or is_article))
         if name in _RAW:
             raw = re.compile(rf"</{name}[^>]*(?:>|\Z)", re.I)
 
