@@ -2,10 +2,16 @@
 
 Written rules decide the URLs they fit.  The others are judged by
 gradient-boosted trees on lexical features, trained on the URLs that the rules
-have labelled.  Features and scoring are Spark expressions and Spark ML."""
+have labelled.  Rules choose what they label, so the trees must not learn to tell
+the rules apart: allowed and blocked URLs weigh alike, and a suffix counts as
+blocked by what rules say of single hosts in it, the URL's own rule left out.  A rule
+for some paths says nothing about the suffix, and one for a whole suffix leaves no URL
+of it undecided.  Features and scoring are Spark
+expressions and Spark ML."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -19,9 +25,11 @@ from meterline.operators.broadcast import bounded_broadcast
 #: URLs that the trees are fitted to, chosen by a hash of the URL.
 TRAINING_URLS = 20_000
 TREES, DEPTH = 10, 4
+#: How many URLs' worth of the neutral rate, one half, goes into a suffix's rate.
+PRIOR = 10
 FEATURES = (
     "url_length", "host_length", "path_length", "depth", "labels", "digits", "hyphens", "parameters", "entropy",
-    "has_fragment", "suffix_blocked",
+    "has_fragment", "host_digits", "path_digits", "longest_label", "longest_segment", "suffix_blocked",
 )
 
 
@@ -55,13 +63,20 @@ def _lexical(parts: DataFrame) -> DataFrame:
     """Features of each URL's spelling."""
     text = F.coalesce("url", F.lit(""))
     length = F.greatest(F.char_length(text), F.lit(1))
-    letters = F.split(text, "")
-    shares = F.transform(F.array_distinct(letters), lambda c: (F.char_length(text) - F.char_length(F.replace(text, c, F.lit("")))) / length)
+    # Without the suffix, as its letters alone would tell .com from .net.
+    spelled = F.concat(F.regexp_replace("host", r"[^.]*\z", ""), "path")
+    size = F.greatest(F.char_length(spelled), F.lit(1))
+    letters = F.array_distinct(F.split(spelled, ""))
+    shares = F.transform(letters, lambda c: (F.char_length(spelled) - F.char_length(F.replace(spelled, c, F.lit("")))) / size)
     entropy = F.aggregate(shares, F.lit(0.0), lambda sum_, p: sum_ - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
 
     def count(column: Column, pattern: str) -> Column:
         return F.regexp_count(column, F.lit(pattern)).cast("double")
 
+    def longest(column: Column, separator: str) -> Column:
+        pieces = F.split(column, re.escape(separator))
+        return F.array_max(F.transform(pieces, F.char_length)).cast("double")
+
     return parts.withColumns(
         {
             "url_length": F.char_length(text).cast("double"),
@@ -74,6 +89,10 @@ def _lexical(parts: DataFrame) -> DataFrame:
             "parameters": count(text, "[?&][^=&#]+="),
             "entropy": entropy,
             "has_fragment": count(text, "#"),
+            "host_digits": count(F.col("host"), "[0-9]"),
+            "path_digits": count(F.col("path"), "[0-9]"),
+            "longest_label": longest(F.col("host"), "."),
+            "longest_segment": longest(F.col("path"), "/"),
             "suffix": F.substring_index("host", ".", -1),
         }
     )
@@ -98,19 +117,27 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], id_col: str = "page_id
         scored = parts.withColumn("blocked", F.lit(1.0 if n and blocked else 0.0))
         return _verdicts(scored, id_col)
 
-    rate = blocked / n
-    suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("known_suffix")).agg(
-        ((F.sum("label") + 10 * rate) / (F.count(F.lit(1)) + 10)).alias("suffix_rate")
+    # One row per suffix and rule: few, and the suffixes' size is checked before it is broadcast.
+    suffix = F.substring_index("host", ".", -1)
+    whole_hosts = labelled.where(F.regexp_like("rule", F.lit(r"^[^/]+\.[^/]+/?$")))
+    by_rule = whole_hosts.groupBy(suffix.alias("known_suffix"), "rule").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked")
     )
+    suffixes = by_rule.groupBy("known_suffix").agg(F.collect_list(F.struct("rule", "n", "blocked")).alias("told"))
 
     def described(urls: DataFrame) -> DataFrame:
         joined = _lexical(urls).join(bounded_broadcast(suffixes), F.col("suffix") == F.col("known_suffix"), "left")
-        full = joined.withColumn("suffix_blocked", F.coalesce("suffix_rate", F.lit(rate)))
+        others = F.filter("told", lambda t: ~t["rule"].eqNullSafe(F.col("rule")))
+        seen = F.aggregate(others, F.lit(0.0), lambda total, t: total + t["n"])
+        against = F.aggregate(others, F.lit(0.0), lambda total, t: total + t["blocked"])
+        rate = F.coalesce((against + PRIOR / 2) / (seen + PRIOR), F.lit(0.5))
+        full = joined.withColumn("suffix_blocked", rate)
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(full)
 
     sample = labelled.orderBy(F.xxhash64("url"), "id").limit(TRAINING_URLS)
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, maxMemoryInMB=64)
-    model = trees.fit(described(sample).select("features", "label"))
+    weight = F.when(F.col("label") == 1, n / (2 * blocked)).otherwise(n / (2 * (n - blocked)))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, maxMemoryInMB=64, weightCol="weight")
+    model = trees.fit(described(sample).select("features", "label", weight.alias("weight")))
     scored = model.transform(described(parts)).withColumn("blocked", vector_to_array("probability")[1])
     return _verdicts(scored, id_col)
 
