@@ -1,12 +1,16 @@
 """Point-in-polygon zone assignment as a grid equi-join.
 
 Zone polygons (outer ring plus holes, possibly several parts per zone) are
-cut into a grid of ``cell`` x ``cell`` degree cells.  For every cell a zone
+cut into a grid of ``cell`` x ``cell`` degree cells.  A part much larger than
+that starts with larger cells, each level twice as wide as the one below; only
+those on its boundary with many edges are cut in four, so a country takes
+thousands of cells, not millions.  For every cell a zone
 part's bounding box touches, the cell keeps only the edges a point of that
 cell can meet: edges whose latitude range overlaps the cell's band and that
 reach the cell's west side.  The grid is one row per cell holding its
 candidate parts, built from the fixed zone table and broadcast after a size
-check.  A point looks up its own cell (an equi-join, no range join), then an
+check.  A point looks up its own cell of each level in use (equi-joins, no
+range join; one for zones of a city's size), then an
 even-odd ray test runs over the few candidate edges: a point is in a part
 when it is strictly inside the outer ring and neither inside nor on any
 hole; the zone is the smallest id among the parts holding it.
@@ -23,12 +27,14 @@ from meterline.functions.projection import ZONE_PROJECTION, LambertConic, reproj
 
 DEFAULT_CELL = 0.01  # degrees
 EDGE_EPS = 1e-12  # distance under which a point counts as on an edge
+START_CELLS = 32  # a part's first cells: so many at most across its longer side, give or take one
+LEAF_EDGES = 16  # larger cells with more edges are cut in four
 # Broadcast bound on the grid: cells and, since a cell's size is its edges,
 # the edges kept over all cells (32 bytes each, so about 128 MB at most).
 MAX_GRID_ROWS = 2_000_000
 MAX_GRID_EDGES = 4_000_000
 
-_grid_sizes: dict[tuple[str, str], tuple[int, int]] = {}
+_grid_sizes: dict[tuple[str, str], tuple[int, int, list[int]]] = {}
 
 
 def grid_edges(cands: Column) -> Column:
@@ -39,19 +45,23 @@ def grid_edges(cands: Column) -> Column:
     )
 
 
-def broadcast_grid(grid: DataFrame, key: str | None = None, max_rows: int = MAX_GRID_ROWS,
-                   max_edges: int = MAX_GRID_EDGES) -> DataFrame:
-    """``broadcast(grid)`` when both its cell count and its edge count are
-    under their bounds (counted once per ``key``); otherwise the grid is
-    joined by shuffling on the cell keys, where adaptive execution can split
-    a hot cell."""
+def grid_levels(grid: DataFrame, key: str | None = None, max_rows: int = MAX_GRID_ROWS,
+                max_edges: int = MAX_GRID_EDGES) -> list[tuple[int, DataFrame]]:
+    """The grid's cells by level.  They are broadcast when both the cell count
+    and the edge count of the whole grid are under their bounds (counted once
+    per ``key``); otherwise they are joined by shuffling on the cell keys, where
+    adaptive execution can split a hot cell."""
     size = _grid_sizes.get((session_key(grid.sparkSession), key)) if key else None
     if size is None:
-        r = grid.agg(F.count(F.lit(1)).alias("n"), F.sum(grid_edges(F.col("cands"))).alias("e")).first()
-        size = (int(r["n"]), int(r["e"] or 0))
+        r = grid.agg(F.count(F.lit(1)).alias("n"), F.sum(grid_edges(F.col("cands"))).alias("e"),
+                     F.sort_array(F.collect_set("level")).alias("levels")).first()
+        size = (int(r["n"]), int(r["e"] or 0), r["levels"] or [0])
         if key:
             _grid_sizes[(session_key(grid.sparkSession), key)] = size
-    return F.broadcast(grid) if size[0] <= max_rows and size[1] <= max_edges else grid
+    rows, edges, levels = size
+    small = rows <= max_rows and edges <= max_edges
+    cells = [(level, grid.where(F.col("level") == level)) for level in levels]
+    return [(level, F.broadcast(found) if small else found) for level, found in cells]
 
 
 def reproject_shapes(shapes: DataFrame, projection: LambertConic = ZONE_PROJECTION) -> DataFrame:
@@ -71,27 +81,14 @@ def _edges(ring: Column) -> Column:
     return F.filter(edges, lambda e: e["x1"].isNotNull() & e["x2"].isNotNull())
 
 
-def zone_grid(shapes_ll: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """``cx, cy, cands, inside_min``: the boundary parts meeting each cell
-    (``array<struct<zone_id, outer, holes>>``) and the lowest id of the parts
-    covering the whole cell."""
-    c = F.lit(cell)
-    base = shapes_ll.where(F.size("rings") > 0).select(
-        "zone_id",
-        F.transform("rings", _edges).alias("edge_rings"),
-        F.array_min(F.transform(F.col("rings")[0], lambda p: p["x"])).alias("minx"),
-        F.array_max(F.transform(F.col("rings")[0], lambda p: p["x"])).alias("maxx"),
-        F.array_min(F.transform(F.col("rings")[0], lambda p: p["y"])).alias("miny"),
-        F.array_max(F.transform(F.col("rings")[0], lambda p: p["y"])).alias("maxy"),
-    )
-    cells = base.withColumn(
-        "cx", F.explode(F.sequence(F.floor(F.col("minx") / c), F.floor(F.col("maxx") / c)))
-    ).withColumn("cy", F.explode(F.sequence(F.floor(F.col("miny") / c), F.floor(F.col("maxy") / c))))
-
-    margin = F.lit(cell * 1e-6)
-    x0 = F.col("cx") * c - margin
-    y0 = F.col("cy") * c - margin
-    y1 = (F.col("cy") + 1) * c + margin
+def _clipped(cells: DataFrame, cell: float) -> DataFrame:
+    """Cells with only the edges that a point in them can meet, without those
+    that lie wholly outside their part; ``near`` counts the edges that reach the cell
+itself, 0 for a cell wholly inside."""
+    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
+    margin = size * 1e-6
+    x0, x1 = F.col("cx") * size - margin, (F.col("cx") + 1) * size + margin
+    y0, y1 = F.col("cy") * size - margin, (F.col("cy") + 1) * size + margin
 
     def relevant(e: Column) -> Column:
         return (
@@ -100,37 +97,66 @@ def zone_grid(shapes_ll: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
             & (F.greatest(e["x1"], e["x2"]) >= x0)
         )
 
-    x1 = (F.col("cx") + 1) * c + margin
-
     def meets_box(e: Column) -> Column:
         # The edge's bounding box reaches the cell (with its margin).
-        return (
-            (F.greatest(e["x1"], e["x2"]) >= x0) & (F.least(e["x1"], e["x2"]) <= x1)
-            & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1)
-        )
+        return relevant(e) & (F.least(e["x1"], e["x2"]) <= x1)
 
     clipped = cells.select(
-        "cx", "cy", "zone_id",
-        F.filter(F.col("edge_rings")[0], relevant).alias("outer"),
-        F.filter(
-            F.transform(F.slice("edge_rings", 2, F.greatest(F.size("edge_rings") - 1, F.lit(0))),
-                        lambda r: F.filter(r, relevant)),
-            lambda r: F.size(r) > 0,
-        ).alias("holes"),
+        "level", "cx", "cy", "zone_id",
+        F.filter("outer", relevant).alias("outer"),
+        F.filter(F.transform("holes", lambda r: F.filter(r, relevant)), lambda r: F.size(r) > 0).alias("holes"),
     ).where(F.size("outer") > 0)
     # A part whose boundary stays clear of the cell holds all of the cell or
-    # none of it; its centre decides which.  Parts holding the whole cell
-    # are summarised by their lowest id; parts holding none of it are dropped.
+    # none of it; its centre decides which.
     k = F.struct("zone_id", "outer", "holes")
-    touches = F.exists("outer", meets_box) | F.exists("holes", lambda h: F.exists(h, meets_box))
-    centre_in = _holds(k, (F.col("cx") + 0.5) * c, (F.col("cy") + 0.5) * c)
-    classified = clipped.select(
-        "cx", "cy", "zone_id", "outer", "holes",
-        F.when(touches, F.lit("edge")).when(centre_in, F.lit("inside")).otherwise(F.lit("outside")).alias("kind"),
-    ).where(F.col("kind") != "outside")
-    return classified.groupBy("cx", "cy").agg(
-        F.collect_list(F.when(F.col("kind") == "edge", F.struct("zone_id", "outer", "holes"))).alias("cands"),
-        F.min(F.when(F.col("kind") == "inside", F.col("zone_id"))).alias("inside_min"),
+    in_holes = F.aggregate("holes", F.lit(0), lambda n, h: n + F.size(F.filter(h, meets_box)))
+    centre_in = _holds(k, (F.col("cx") + 0.5) * size, (F.col("cy") + 0.5) * size)
+    counted = clipped.withColumn("near", F.size(F.filter("outer", meets_box)) + in_holes)
+    return counted.where((F.col("near") > 0) | centre_in)
+
+
+def _quartered(cells: DataFrame) -> DataFrame:
+    """Cells of a higher level on the boundary with many edges, cut in four; the others as they are."""
+    crowded = (F.col("level") > 0) & (F.col("near") > LEAF_EDGES)
+
+    def quarter(i: int, j: int) -> Column:
+        return F.struct((F.col("level") - 1).alias("level"), (2 * F.col("cx") + i).alias("cx"), (2 * F.col("cy") + j).alias("cy"))
+
+    quarters = F.array(*[quarter(i, j) for i in (0, 1) for j in (0, 1)])
+    parts = F.when(crowded, quarters).otherwise(F.array(F.struct("level", "cx", "cy")))
+    return cells.select(F.explode(parts).alias("part"), "zone_id", "outer", "holes").select("part.*", "zone_id", "outer", "holes")
+
+
+def zone_grid(shapes_ll: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """``level, cx, cy, cands, inside_min``: the boundary parts meeting each cell
+    (``array<struct<zone_id, outer, holes>>``) and the lowest id of the parts
+    covering the whole cell.  Cells of a level are ``cell * 2^level`` wide."""
+    ring = F.col("rings")[0]
+    base = shapes_ll.where(F.size("rings") > 0).select(
+        "zone_id",
+        F.transform("rings", _edges).alias("edge_rings"),
+        F.array_min(F.transform(ring, lambda p: p["x"])).alias("minx"),
+        F.array_max(F.transform(ring, lambda p: p["x"])).alias("maxx"),
+        F.array_min(F.transform(ring, lambda p: p["y"])).alias("miny"),
+        F.array_max(F.transform(ring, lambda p: p["y"])).alias("maxy"),
+    )
+    side = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"), F.lit(cell))
+    level = F.greatest(F.ceil(F.log2(side / (cell * START_CELLS))), F.lit(0)).cast("int")
+    base = base.withColumn("level", level)
+    top = base.agg(F.max("level")).first()[0] or 0
+
+    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
+    cells = base.withColumn(
+        "cx", F.explode(F.sequence(F.floor(F.col("minx") / size), F.floor(F.col("maxx") / size)))
+    ).withColumn("cy", F.explode(F.sequence(F.floor(F.col("miny") / size), F.floor(F.col("maxy") / size))))
+    holes = F.slice("edge_rings", 2, F.greatest(F.size("edge_rings") - 1, F.lit(0)))
+    cells = _clipped(cells.select("level", "cx", "cy", "zone_id", F.col("edge_rings")[0].alias("outer"), holes.alias("holes")), cell)
+    for _ in range(top):
+        cells = _clipped(_quartered(cells), cell)
+    # Parts holding the whole cell are summarised by their lowest id.
+    return cells.groupBy("level", "cx", "cy").agg(
+        F.collect_list(F.when(F.col("near") > 0, F.struct("zone_id", "outer", "holes"))).alias("cands"),
+        F.min(F.when(F.col("near") == 0, F.col("zone_id"))).alias("inside_min"),
     )
 
 
@@ -206,21 +232,18 @@ def assign_zone(df: DataFrame, lon: str, lat: str, out: str, grid: DataFrame,
     names a grid that does not change within the session, so its size is
     checked once."""
     tag = f"_{out}"
-    g = broadcast_grid(grid, grid_key).select(
-        F.col("cx").alias(f"{tag}_cx"), F.col("cy").alias(f"{tag}_cy"), F.col("cands").alias(f"{tag}_cands"),
-        F.col("inside_min").alias(f"{tag}_inside"),
-    )
-    cx, cy = point_cell(F.col(lon), F.col(lat), cell)
-    with_cell = df.withColumn(f"{tag}_pcx", cx).withColumn(f"{tag}_pcy", cy)
-    joined = with_cell.join(
-        g,
-        (F.col(f"{tag}_pcx") == F.col(f"{tag}_cx")) & (F.col(f"{tag}_pcy") == F.col(f"{tag}_cy")),
-        "left",
-    )
-    zone = F.when(
-        F.col(f"{tag}_cands").isNotNull(),
-        _zone_of(F.col(f"{tag}_cands"), F.col(f"{tag}_inside"), F.col(lon), F.col(lat)),
-    )
-    return joined.withColumn(out, zone).drop(
-        f"{tag}_cx", f"{tag}_cy", f"{tag}_cands", f"{tag}_inside", f"{tag}_pcx", f"{tag}_pcy"
-    )
+    joined, found = df, []
+    for level, cells in grid_levels(grid, grid_key):
+        names = {name: f"{tag}_{name}{level}" for name in ("cx", "cy", "cands", "inside_min")}
+        g = cells.select(*[F.col(name).alias(alias) for name, alias in names.items()])
+        px, py = f"{tag}_px{level}", f"{tag}_py{level}"
+        cx, cy = point_cell(F.col(lon), F.col(lat), cell * 2**level)
+        joined = joined.withColumn(px, cx).withColumn(py, cy).join(
+            g, (F.col(px) == F.col(names["cx"])) & (F.col(py) == F.col(names["cy"])), "left"
+        )
+        cands, inside = F.col(names["cands"]), F.col(names["inside_min"])
+        zone = F.when(cands.isNotNull(), _zone_of(cands, inside, F.col(lon), F.col(lat)))
+        found.append(f"{tag}_{level}")
+        joined = joined.withColumn(found[-1], zone).drop(px, py, *names.values())
+    lowest = F.least(*found) if len(found) > 1 else F.col(found[0])
+    return joined.withColumn(out, lowest).drop(*found)

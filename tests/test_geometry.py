@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import math
+import random
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from meterline.functions.projection import project_points, unproject_points
+from meterline.operators.zones import assign_zone, zone_grid
 from meterline.plans import integrate
 from meterline.sources.geojson import zone_polygons
 
@@ -67,3 +69,38 @@ def test_metered_distances(spark, sf_small):
         assert abs(r.straight_miles - math.dist(ends[:2], ends[2:]) / 5280) < 0.0050001
         assert r.too_short == (None if r.metered_miles is None else r.metered_miles < r.straight_miles)
     assert any(r.too_short for r in rows) and any(r.too_short is False for r in rows)
+
+
+def _in_ring(ring, x, y):
+    odd = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            odd = not odd
+    return odd
+
+
+def test_large_and_small_zones_share_a_grid(spark):
+    """A jagged country with a lake, and a town that is counted first where both hold a point."""
+
+    def jagged(x, y, radius, corners):
+        angles = [2 * math.pi * i / corners for i in range(corners)]
+        ring = [(x + radius * (1 + i % 7 / 500) * math.cos(a), y + radius * (1 + i % 5 / 500) * math.sin(a)) for i, a in enumerate(angles)]
+        return [*ring, ring[0]]
+
+    country, lake, town = jagged(10, 45, 6, 2500), jagged(12, 46, 1, 300), jagged(8, 44, 0.05, 40)
+    zones = [(2, 0, [country, lake]), (1, 0, [town]), (3, 0, [town])]
+    shapes = spark.createDataFrame(zones, "zone_id int, part int, rings array<array<struct<x: double, y: double>>>")
+    grid = zone_grid(shapes).cache()
+    levels = {r.level for r in grid.select("level").distinct().collect()}
+    assert 0 in levels and len(levels) > 1 and grid.count() < 20_000
+
+    rng = random.Random(5)
+    points = [(rng.uniform(2, 18), rng.uniform(37, 53)) for _ in range(3000)]
+    points += [(rng.uniform(7.9, 8.1), rng.uniform(43.9, 44.1)) for _ in range(500)]
+    points += [(rng.uniform(10.8, 13.2), rng.uniform(44.8, 47.2)) for _ in range(500)]
+    df = spark.createDataFrame([*points, (None, 45.0)], "lon double, lat double")
+    found = {(r.lon, r.lat): r.zone for r in assign_zone(df, "lon", "lat", "zone", grid).collect()}
+    assert len(found) == len(points) + 1 and found[(None, 45.0)] is None
+    for x, y in points:
+        want = 1 if _in_ring(town, x, y) else 2 if _in_ring(country, x, y) and not _in_ring(lake, x, y) else None
+        assert found[(x, y)] == want
