@@ -131,14 +131,18 @@ def _places(line: str) -> list[dict]:
             match = _pattern(notice).search(line, max(0, start - room), start + len(notice) + room)
             if match:
                 found.setdefault((match.start(), notice), (NOTICES[notice], sum(match.fuzzy_counts), match.end()))
-    return [
-        {
-            "phrase": phrase,
-            "label": label,
-            "first_word": line.count(" ", 0, at) - 1,
-            "last_word": line.count(" ", 0, end) - 1,
-            "edits": edits,
-            "score": 1 - edits / len(phrase),
-        }
-        for (at, phrase), (label, edits, end) in sorted(found.items())
-    ]
+    places, counted, first_word = [], 0, -1
+    for (at, phrase), (label, edits, end) in sorted(found.items()):
+        first_word += line.count(" ", counted, at)
+        counted = at
+        places.append(
+            {
+                "phrase": phrase,
+                "label": label,
+                "first_word": first_word,
+                "last_word": first_word + line.count(" ", at, end),
+                "edits": edits,
+                "score": 1 - edits / len(phrase),
+            }
+        )
+    return places
