@@ -13,12 +13,13 @@ time in proportion to its size.  Inside a block a maximum spanning tree over the
 signatures' agreement picks the links to verify, and further trees without the links
 of the earlier ones stand in where a link turns out too weak.
 
-Blocks part documents that are alike where a bucket is crowded, for example by text
-that thousands of documents share.  Documents of crowded buckets are therefore also
-matched by their rarest shingles: of two similar documents each holds so much of the
-other that their rarest ones, up to the share in which they may differ, must have
-one in common.  Only links between classes that the buckets left apart are verified
-then, so a group of copies, already one class, adds none."""
+Blocks and trees leave some documents apart that are alike.  So every bucket that
+still holds several classes is then compared whole, each of its documents with those
+of all other classes: first by signature, then, where that comes near the wanted
+similarity, by the whole texts.  Documents of one class are not compared again, so a
+large group of copies costs little, and two classes yield one link, however many of
+their documents are alike.  A bucket is cut into parts of bounded size, and each two
+parts are compared by a task of their own."""
 
 from __future__ import annotations
 
@@ -26,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.bag_signatures import bag, signatures, similarity
 from meterline.llm.components import connected_components
 from meterline.llm.words import free_name, mix, signed, texts
+from meterline.operators.broadcast import bounded_broadcast
 from meterline.session import checkpoint_root
 
 SIMILARITY = 0.8
@@ -42,8 +44,12 @@ BLOCK = 512
 TREES = 3
 #: Signatures this far below the wanted similarity (four standard errors) are not verified.
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * BAND_ROWS)) ** 0.5
-#: More than any two signatures agree.
-_JOINED = 2.0
+#: Words of a part of a bucket, and the words that a document counts for besides its own.
+PART_WORDS, LEAST_WORDS = 1 << 20, 512
+#: Places of documents in parts that are handed to every task; for more, the texts are shuffled.
+MAX_PLACES = 500_000
+#: Cells of a matrix that is filled at once.
+_CELLS = 1 << 22
 #: Characters whose signatures are drawn in one go.
 _CHUNK = 2_000_000
 
@@ -58,26 +64,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
-    signed_docs = docs.mapInArrow(_sign, f"id {kind}, bag_a long, bag_b long, sketch binary, bands array<long>")
-    signed_docs = signed_docs.checkpoint()
+    layout = f"id {kind}, bag_a long, bag_b long, n_words long, sketch binary, bands array<long>"
+    signed_docs = docs.mapInArrow(_sign, layout).checkpoint()
 
     filled = signed_docs.where("size(bands) > 0")
-    copies = filled.groupBy("bag_a", "bag_b").agg(F.min("id").alias("first"))
-    folded = filled.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    entries = folded.select("id", F.explode("bands").alias("band"))
-    alone = folded.select("id", "sketch", F.col("id").alias("class"))
-    links = _verified(docs, _candidates(entries, alone, kind), kind).checkpoint()
-    components = connected_components(links)
-    crowded = entries.groupBy("band").count().where(F.col("count") > BLOCK).select("band").checkpoint()
-    if not crowded.isEmpty():
-        parted = entries.join(crowded, "band", "left_semi").select("id").distinct()
-        members = folded.join(parted, "id", "left_semi").join(components, F.col("id") == F.col("node"), "left")
-        members = members.select("id", "sketch", F.coalesce("component", "id").alias("class")).checkpoint()
-        rarest = _rarest_shingles(docs.join(members, "id", "left_semi"), kind).checkpoint()
-        open_links = _verified(docs, _candidates(rarest, members, kind), kind)
-        components = connected_components(links.union(open_links))
-    classes = copies.join(components, F.col("first") == F.col("node"), "left")
-    classes = classes.select("bag_a", "bag_b", F.coalesce("component", "first").alias("class"))
+    alike = [F.any_value(c).alias(c) for c in ("n_words", "sketch", "bands")]
+    folded = filled.groupBy("bag_a", "bag_b").agg(F.min("id").alias("id"), *alike)
+    components = connected_components(_verified(docs, _candidates(folded, kind), kind))
+    members = folded.join(components, F.col("id") == F.col("node"), "left")
+    members = members.withColumn("class", F.coalesce("component", "id")).drop("node", "component").checkpoint()
+    joined = connected_components(_links_between_classes(docs, members, kind))
+    classes = members.join(joined, F.col("class") == F.col("node"), "left")
+    classes = classes.select("bag_a", "bag_b", F.coalesce("component", "class").alias("class"))
     # Rows that share an id may differ in text; the id takes the smallest class.
     named = signed_docs.select("id", "bag_a", "bag_b", (F.size("bands") > 0).alias("filled"))
     named = named.join(classes, ["bag_a", "bag_b"], "left")
@@ -126,70 +124,120 @@ def _sign_some(ids: pa.Array, found: list[bytes]) -> pa.RecordBatch:
             ids,
             signed(np.ascontiguousarray(digest[:, 0])),
             signed(np.ascontiguousarray(digest[:, 1])),
+            pa.array([int(counts.sum()) for _, counts in bags], pa.int64()),
             pa.array([row.tobytes() for row in times.astype(np.uint8)], pa.binary()),
             pa.ListArray.from_arrays(pa.array(offsets), signed(np.ascontiguousarray(keys[filled]).ravel())),
         ],
-        ["id", "bag_a", "bag_b", "sketch", "bands"],
+        ["id", "bag_a", "bag_b", "n_words", "sketch", "bands"],
     )
 
 
-def _candidates(entries: DataFrame, members: DataFrame, kind: str) -> DataFrame:
-    """Links ``a, b`` worth verifying between ``members`` (``id, sketch, class``) of
-    different classes that share a band of ``entries`` (``id, band``)."""
+def _candidates(members: DataFrame, kind: str) -> DataFrame:
+    """Links ``a, b`` worth verifying between ``members`` (``id, sketch, bands``) that
+    share a band."""
+    entries = members.select("id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("id", "band"), blocks)
     placed = entries.join(buckets, "band").select(
         "id", "band", F.explode(F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))).alias("block")
     )
-    blocks = placed.join(members, "id").groupBy("band", "block")
+    blocks = placed.join(members.select("id", "sketch"), "id").groupBy("band", "block")
     return blocks.applyInArrow(_trees, f"a {kind}, b {kind}").distinct()
 
 
-def _rarest_shingles(docs: DataFrame, kind: str) -> DataFrame:
-    """``id, band``: the rarest shingles of each document among ``docs``, so many that
-    two documents of the wanted similarity share one."""
-    shingles = docs.mapInArrow(_shingles, f"id {kind}, shingle long, times long")
-    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = shingles.join(shared, "shingle", "left").select("id", F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", "times").alias("s"))
-    return ranked.groupBy("id").agg(F.collect_list("s").alias("shingles")).mapInArrow(_rarest, f"id {kind}, band long")
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at, text in enumerate(texts(batch.column("text"))):
-            hashes, counts = bag(text)
-            ids = batch.column("id").take(pa.array(np.full(len(hashes), at)))
-            yield pa.RecordBatch.from_arrays([ids, signed(hashes), pa.array(counts)], ["id", "shingle", "times"])
-
-
-def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(batch.num_rows):
-            n, shingle, times = (column.to_numpy() for column in batch.column("shingles")[at].values.flatten())
-            order = np.lexsort((shingle, n))
-            n, shingle, times = n[order], shingle[order], times[order]
-            total = times.sum()
-            before = np.cumsum(times) - times
-            # A shingle that no other document holds takes its place but links nothing.
-            kept = shingle[(before <= total - np.ceil(SIMILARITY * total - 1e-9)) & (n > 1)]
-            ids = batch.column("id").take(pa.array(np.full(len(kept), at)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(kept)], ["id", "band"])
+def _links_between_classes(docs: DataFrame, members: DataFrame, kind: str) -> DataFrame:
+    """Every two classes ``a, b`` of ``members`` of which two documents share a band
+    and are alike."""
+    size = (F.col("n_words") + LEAST_WORDS).alias("size")
+    entries = members.select("id", "class", size, F.explode("bands").alias("band"))
+    mixed = entries.groupBy("band").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
+    entries = entries.join(mixed, "band", "left_semi").checkpoint()
+
+    # A bucket's classes are laid one after the other and then cut into parts, so
+    # that parts within one class need no comparison with the rest of it.
+    lengths = entries.groupBy("band", "class").agg(F.sum("size").alias("length"))
+    bucket = Window.partitionBy("band")
+    lengths = lengths.withColumns({"end": F.sum("length").over(bucket.orderBy("class")), "whole": F.sum("length").over(bucket)})
+    begin = F.col("end") - F.col("length")
+    own = F.floor((begin + F.pmod(F.xxhash64("id"), F.col("length"))) / PART_WORDS)
+    parts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("whole") - 1) / PART_WORDS))
+    foreign = F.filter(parts, lambda p: (p * PART_WORDS < begin) | (F.least((p + 1) * PART_WORDS, "whole") > F.col("end")))
+    placed = entries.join(lengths, ["band", "class"]).withColumn("own", own).withColumn("other", F.explode(foreign))
+    place = ["band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "class"]
+    layout = f"band long, low long, high long, own long, id {kind}, class {kind}"
+    signed_places = placed.select(*place).join(members.select("id", "sketch", "bands"), "id")
+    near = signed_places.select("band", "low", "high", "own", "id", "class", "sketch", "bands").groupBy("band", "low", "high").applyInArrow(_near, layout).checkpoint()
+    held_texts = docs.select("id", "text").join(bounded_broadcast(near, MAX_PLACES), "id")
+    return held_texts.groupBy("band", "low", "high").applyInArrow(_alike, f"a {kind}, b {kind}").distinct()
+
+
+def _sides(pair: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of each of two parts, which may be one and the same, and the
+    number of each row's class."""
+    own = pair.column("own").to_numpy()
+    low, high = (np.flatnonzero(own == pair.column(side)[0].as_py()) for side in ("low", "high"))
+    return low, high, np.unique(pair.column("class").to_numpy(), return_inverse=True)[1]
+
+
+def _near(pair: pa.Table) -> pa.Table:
+    """The documents of two parts that may be alike one of another class.  Two that
+    share an earlier band as well are left to that one's bucket."""
+    low, high, classes = _sides(pair)
+    sketches = np.array([np.frombuffer(s, np.uint8) for s in pair.column("sketch").to_pylist()])
+    bands = pair.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    earlier = bands[:, : int(np.argmax(bands[0] == pair.column("band")[0].as_py()))]
+    kept = np.zeros(len(pair), dtype=bool)
+    for row in low:
+        others = high[classes[high] != classes[row]]
+        others = others[(sketches[others] == sketches[row]).mean(axis=1) >= SIMILARITY - SLACK]
+        others = others[~(earlier[others] == earlier[row]).any(axis=1)]
+        kept[others] = True
+        kept[row] |= len(others) > 0
+    return pair.drop_columns(["sketch", "bands"]).filter(pa.array(kept))
+
+
+def _alike(pair: pa.Table) -> pa.Table:
+    """A link for each two classes of which two parts hold documents that are alike."""
+    low, high, classes = _sides(pair)
+    found = [_elements(text) for text in texts(pair.column("text"))]
+    lengths = np.array([len(f) for f in found])
+    sides = [(np.concatenate([found[i] for i in side]), np.repeat(np.arange(len(side)), lengths[side])) for side in (low, high)]
+    common = np.intersect1d(*(np.unique(elements) for elements, _ in sides), assume_unique=True)
+    shared = np.zeros((len(low), len(high)))
+    step = max(1, _CELLS // len(pair))
+    for start in range(0, len(common), step):
+        some, matrices = common[start : start + step], []
+        for (elements, rows), side in zip(sides, (low, high)):
+            at = np.minimum(np.searchsorted(some, elements), len(some) - 1)
+            held = some[at] == elements
+            matrix = np.zeros((len(side), len(some)), np.float32)
+            matrix[rows[held], at[held]] = 1
+            matrices.append(matrix)
+        shared += matrices[0] @ matrices[1].T
+    alike = shared / (lengths[low][:, None] + lengths[high] - shared) >= SIMILARITY
+    a, b = np.nonzero(alike & (classes[low][:, None] != classes[high]))
+    _, first = np.unique(classes[low[a]] * len(pair) + classes[high[b]], return_index=True)
+    named = pair.column("class")
+    return pa.table({"a": named.take(pa.array(low[a[first]])), "b": named.take(pa.array(high[b[first]]))})
+
+
+def _elements(text: bytes) -> np.ndarray:
+    """A text's shingles as a set: the same shingle's second place differs from its first."""
+    hashes, counts = bag(text)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(hashes, counts) + mix(place.astype(np.uint64)))
 
 
 def _trees(block: pa.Table) -> pa.Table:
     """Maximum spanning trees over the agreement of the block's signatures,
-    without links inside a class and those too weak to reach the wanted similarity."""
+    without links too weak to reach the wanted similarity."""
     block = block.sort_by("id")
     sketches = np.array([np.frombuffer(s, np.uint8) for s in block.column("sketch").to_pylist()])
     agreement = np.array([(sketches == s).mean(axis=1) for s in sketches])
-    classes = np.unique(block.column("class").to_numpy(), return_inverse=True)[1]
-    # Members of one class are joined already, before any link is weighed.
-    agreement[classes[:, None] == classes] = _JOINED
     links = []
     for _ in range(TREES):
         tree = _spanning_tree(agreement)
-        tree = tree[agreement[tree[:, 0], tree[:, 1]] < _JOINED]
         links.append(tree)
         agreement[tree[:, 0], tree[:, 1]] = agreement[tree[:, 1], tree[:, 0]] = -1
     ends, ids = np.concatenate(links), block.column("id")

@@ -113,6 +113,23 @@ def test_large_group_of_near_copies_stays_together(spark):
     assert {r.class_id for r in classes.collect()} == {0}
 
 
+def test_links_hidden_among_texts_nearly_as_alike_are_found(spark):
+    # Made-up texts: any two fall just short of the wanted similarity, and pairs just reach it.
+    shared, rows = _prose(1, 265), {i: _prose(1000 + i, 33) for i in range(300)}
+    for i in range(100):
+        rows[299 - i][:2] = rows[i][:2]
+    texts = [(i, " ".join(shared + own)) for i, own in rows.items()]
+    bags, want = [bag(text.encode()) for _, text in texts], list(rows)
+    for i in rows:
+        for j in range(i):
+            if want[i] != want[j] and similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert 150 < len(set(want)) < 201
+    found = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
+
+
 @pytest.mark.parametrize("width", [1, 3, 20])
 def test_repeated_passages_match_brute_force(docs, no_docs, width):
     seen, want = set(), {}
