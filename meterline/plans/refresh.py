@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import feeds
@@ -22,10 +22,17 @@ from meterline.streaming.jobs import _read_or_empty
 _SEEN = "file_path string, dataset string, month string, lines bigint, rows bigint, digest array<string>, run int"
 
 
+def _exact_sum(value: Column) -> Column:
+    """The sum of longs as a decimal.  Its halves are added up as longs, which costs a
+    fraction of adding decimals."""
+    high, low = F.sum(F.shiftright(value, 32)), F.sum(value.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return (high.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + low.cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
 def files_seen(lines: DataFrame) -> DataFrame:
     """One row per file of a known feed: its lines, data lines and digest, in one scan.
     The digest doesn't depend on the order in which lines are read."""
-    digest = [F.sum(F.xxhash64(F.lit(seed), "line_no", "line").cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    digest = [_exact_sum(F.xxhash64(F.lit(seed), "line_no", "line")).cast("string") for seed in (1, 2)]
     seen = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(text.is_data_line("line_no", "line")).alias("rows"),

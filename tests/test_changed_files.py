@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.plans import catalog, rejected
 from meterline.plans.csv_folders import catalog_csv_folder
-from meterline.plans.refresh import refresh_changed_months
+from meterline.plans.refresh import _exact_sum, refresh_changed_months
 from meterline.sources import raw_files, tables
 from meterline.streaming.schema_history import stream_schema_history
 from tests.compare import rows_of
@@ -94,3 +94,9 @@ def test_catalog_of_a_folder(spark, tmp_path):
     rows = [(r.position, r.month, r.size_bytes, r.num_records, r.schema) for r in catalog_csv_folder(spark, str(tmp_path / "raw")).collect()]
     assert rows == [(1, "2019-01", 8, 1, ["x"]), (2, "2019-02", 10, 2, ["a", "b"]), (3, "2019-10", 2, 0, ["a"])]
     assert {r.line_no for r in raw_files.csv_lines(spark, str(tmp_path / "raw")).collect()} == {0, 1, 2}
+
+
+def test_digest_sums_extreme_hashes_exactly(spark):
+    values = [2**63 - 1, 2**63 - 1, 2**63 - 1, -(2**63), -1, 0, 2**32]
+    total = spark.createDataFrame([(v,) for v in values], "v long").agg(_exact_sum(F.col("v"))).first()[0]
+    assert total == sum(values)
