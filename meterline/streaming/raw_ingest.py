@@ -66,7 +66,7 @@ def _process_batch(spark: SparkSession, data_dir: str, batch: DataFrame, batch_i
     for feed in feeds.FEEDS:
         feed_headers = headers.where(F.col("dataset") == feed)
         conformed = integrate.conform_lines(
-            spark, data_dir, ready, feeds.MAPPINGS[feed], headers=feed_headers
+            spark, data_dir, raw_lines.for_feed(ready, feed), feeds.MAPPINGS[feed], headers=feed_headers
         )
         conformed.write.mode("overwrite").parquet(_batch_partition(p[f"conformed_{feed}"], batch_id))
         stored = spark.read.parquet(_batch_partition(p[f"conformed_{feed}"], batch_id))
