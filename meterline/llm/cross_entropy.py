@@ -148,36 +148,43 @@ def _asker(size: int, parts: int) -> Callable:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         bounds = np.array([(part << 64) // parts for part in range(1, parts)], dtype=np.uint64)
-        for number, (rows, chars, lengths, hashes) in enumerate(_batches(batches, size), first):
-            phrases, where, text, _ = _phrases(hashes, lengths)
-            target, everywhere = _counts(where, _flags(rows.column("in_target"))[text], len(phrases))
-            cuts = [0, *np.searchsorted(phrases, bounds).tolist(), len(phrases)]
-            asked = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-
-            vocabulary, word, n = np.unique(hashes, return_inverse=True, return_counts=True)
-            order = np.argsort(-n, kind="stable")  # frequent words get small numbers
-            rank = np.empty(len(order), np.uint32)
-            rank[order] = np.arange(len(order), dtype=np.uint32)
-
-            none = [None] * len(asked)
-            columns = {
-                "batch": pa.array([number] * (len(asked) + 1), pa.int64()),
-                "part": pa.array([*(part for part, _, _ in asked), -1 - number], pa.int64()),
-                "phrases": pa.array([*(_pack(phrases[a:b]) for _, a, b in asked), None], pa.binary()),
-                "n_target": pa.array([*(_squeeze(target[a:b]) for _, a, b in asked), None], pa.binary()),
-                "n_all": pa.array([*(_squeeze(everywhere[a:b]) for _, a, b in asked), None], pa.binary()),
-                "ids": pa.array([*none, rows.column("id").to_pylist()], pa.list_(rows.column("id").type)),
-                "in_target": pa.array([*none, rows.column("in_target").to_pylist()], pa.list_(pa.bool_())),
-                "n_chars": pa.array([*none, chars], pa.list_(pa.int64())),
-                "n_words": pa.array([*none, lengths.tolist()], pa.list_(pa.int64())),
-                "vocabulary": pa.array([*none, _pack(vocabulary[order])], pa.binary()),
-                "words": pa.array([*none, _squeeze(rank[word])], pa.binary()),
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        for number, batch in enumerate(_batches(batches, size), first):
+            yield _questions(number, bounds, *batch)
 
     return ask
 
 
+def _questions(
+    number: int, bounds: np.ndarray, rows: pa.RecordBatch, chars: list[int], lengths: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    """The rows of one batch.  Its work arrays end here, before the next batch is read."""
+    phrases, where, text, _ = _phrases(hashes, lengths)
+    target, everywhere = _counts(where, _flags(rows.column("in_target"))[text], len(phrases))
+    cuts = [0, *np.searchsorted(phrases, bounds).tolist(), len(phrases)]
+    asked = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+
+    vocabulary, word, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")  # frequent words get small numbers
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+
+    none = [None] * len(asked)
+    columns = {
+        "batch": pa.array([number] * (len(asked) + 1), pa.int64()),
+        "part": pa.array([*(part for part, _, _ in asked), -1 - number], pa.int64()),
+        "phrases": pa.array([*(_pack(phrases[a:b]) for _, a, b in asked), None], pa.binary()),
+        "n_target": pa.array([*(_squeeze(target[a:b]) for _, a, b in asked), None], pa.binary()),
+        "n_all": pa.array([*(_squeeze(everywhere[a:b]) for _, a, b in asked), None], pa.binary()),
+        "ids": pa.array([*none, rows.column("id").to_pylist()], pa.list_(rows.column("id").type)),
+        "in_target": pa.array([*none, rows.column("in_target").to_pylist()], pa.list_(pa.bool_())),
+        "n_chars": pa.array([*none, chars], pa.list_(pa.int64())),
+        "n_words": pa.array([*none, lengths.tolist()], pa.list_(pa.int64())),
+        "vocabulary": pa.array([*none, _pack(vocabulary[order])], pa.binary()),
+        "words": pa.array([*none, _squeeze(rank[word])], pa.binary()),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
 def _answer(part: pa.Table) -> pa.Table:
     """The corpus counts of the phrases that each batch asks for; texts pass."""
     if part.column("part")[0].as_py() < 0:
