stream_clean_trips: check each batch once and keep only its own columns

Symptom: Every batch was checked twice, and the copy kept between its two writes held each trip twice, as it arrived and as prepared.
Evidence: On 230,000 trips the job took 691 CPU seconds per GB, with 823 MB at the peak of an executor.
Fix: Keep the trips as they arrived with one flag that says whether they are valid; the clean table and the quarantine are both written by that flag.
Effect: at 1 GB of input CPU 600 -> 518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 3.52 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2224 -> 1948 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.06 -> 21.11 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 542 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 3.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -74,9 +74,16 @@ def valid_hire(hire: DataFrame) -> DataFrame:
     return prepare_hire(hire).where(hire_is_valid())
 
 
-def clean_cab(cab: DataFrame) -> DataFrame:
-    """Valid cab rows in the clean layout, money as ``decimal(18,2)``."""
-    v = valid_cab(cab)
+def flagged_cab(cab: DataFrame, flag: str) -> DataFrame:
+    """Cab rows as they are, with the column ``flag``: whether they are valid."""
+    p = prepare_cab(cab.withColumn("_raw", F.struct(*cab.columns)))
+    return p.select("_raw.*", cab_is_valid().alias(flag))
+
+
+def clean_cab(cab: DataFrame, flag: str | None = None) -> DataFrame:
+    """Valid cab rows in the clean layout, money as ``decimal(18,2)``.  With
+    ``flag``, the column of :func:`flagged_cab`, rows are not checked again."""
+    v = prepare_cab(cab.where(F.col(flag))) if flag else valid_cab(cab)
     cols = [
         trips.as_money(c).alias(c) if c in feeds.MONEY_COLUMNS else F.col(c)
         for c in CAB_CLEAN_COLUMNS

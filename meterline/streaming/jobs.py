@@ -13,9 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline import feeds
 from meterline.operators import trips as trip_ops
-from meterline.operators.validate import validity
 from meterline.plans.catalog import CATALOG_COLUMNS
 from meterline.functions import files, text
 from meterline.session import output_path, stream_checkpoint
@@ -115,19 +113,17 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, available_now: bool =
     its earlier attempt."""
     clean_path = output_path(spark, data_dir, "stream_clean_trips")
     quarantine_path = output_path(spark, data_dir, "stream_quarantine_trips")
-    raw_cols = tables.CAB_SCHEMA.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        p = trip_ops.prepare_cab(batch.withColumn("_raw", F.struct(*raw_cols)))
-        p = p.withColumn("_ok", validity(feeds.CAB_RULES)).persist()
+        flagged = trip_ops.flagged_cab(batch, "_ok").persist()
         try:
-            clean = trip_ops.clean_cab(p.where("_ok").drop("_raw", "_ok", "month"))
+            clean = trip_ops.clean_cab(flagged, "_ok")
             clean.write.mode("overwrite").parquet(_batch_partition(clean_path, batch_id))
-            p.where(~F.col("_ok")).select("_raw.*").write.mode("overwrite").parquet(
+            flagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(
                 _batch_partition(quarantine_path, batch_id)
             )
         finally:
-            p.unpersist()
+            flagged.unpersist()
 
     cab = table_stream(spark, data_dir, tables.CAB_TRIPS, tables.CAB_SCHEMA)
     writer = cab.writeStream.foreachBatch(write).option(

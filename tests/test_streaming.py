@@ -4,11 +4,13 @@ with exactly the batch result; a rerun with no new input changes nothing."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.operators import trips
 from meterline.plans import catalog, metrics, quality
 from meterline.sources import tables
 from meterline.streaming import jobs
@@ -83,3 +85,17 @@ def test_raw_ingest_with_headers_arriving_late(spark, sf_small):
         _same(raw_ingest.conformed_rows(spark, d, feed), integrate.integrated(spark, sf_small, feed))
     again = raw_ingest.stream_raw_ingest(spark, d)
     _same(again, summary)
+
+
+def test_flagged_trips_are_not_checked_again(spark, sf_small):
+    cab = tables.cab_trips(spark, sf_small)
+    odd = cab.limit(20).withColumns({"fare_amount": F.lit(None).cast("double"), "store_and_fwd_flag": F.lit(" Y ")})
+    cab = cab.union(odd).union(cab.limit(5)).union(cab.limit(5).withColumn("trip_distance", F.lit(-1.0)))
+    flagged = trips.flagged_cab(cab, "_ok").localCheckpoint()
+    clean = trips.clean_cab(flagged, "_ok")
+    assert sorted(map(str, clean.collect())) == sorted(map(str, trips.clean_cab(cab).collect()))
+    rejected = flagged.where("NOT _ok").drop("_ok")
+    assert rejected.count() >= 5 and rejected.exceptAll(cab).isEmpty()
+    assert clean.count() + rejected.count() == cab.count()
+    (condition,) = re.findall("Filter (.*)", clean._jdf.queryExecution().optimizedPlan().toString())
+    assert "trip_distance" not in condition
