convert_csv_folder: read each typed value from its text once when rows are checked

Symptom: Cleaning conformed rows took far longer than reading them.
Evidence: The row check was a filter that the optimizer moved below the typed columns, so each was read from its text again for every rule; the code for yellow trips grew to 39 KB per method, which the JVM does not compile.
Fix: Pick the passing and the failing rows with a generator above the typed columns, and cast numbers without trimming them first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1373 -> 1247 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.86 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6111 -> 3950 s, shuffle 10.51 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 26.21 -> 22.95 GB, longest task 152 -> 51 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 1577 -> 1197 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.86 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -28,18 +28,17 @@ def _text(name: str) -> Column:
 
 def typed_column(feed: str, name: str) -> Column:
     t = _text(name)
+    number = F.col(name).try_cast("double")  # passes over spaces, and gives NULL for empty text
     if name in feeds.TIMESTAMP_COLUMNS:
         ok = F.try_to_timestamp(t, F.lit(feeds.DATETIME_FORMAT)).isNotNull()
         return F.when(ok, F.to_timestamp_ntz(t, F.lit(feeds.DATETIME_FORMAT)))
     if name in feeds.INT_COLUMNS:
-        d = t.try_cast("double")
-        return F.when(d == F.floor(d), d.try_cast("int"))
+        return F.when(number == F.floor(number), number.try_cast("int"))
     if name in feeds.DOUBLE_COLUMNS:
-        return t.try_cast("double")
+        return number
     if name in feeds.MONEY_COLUMNS:
-        v = t.try_cast("double")
         zero = name in feeds.CAB_ZERO_FILL or (feed == "green" and name in feeds.CAB_GREEN_ZERO_FILL)
-        return F.when(t.isNull(), 0.0).otherwise(v) if zero else v
+        return F.when(t.isNull(), 0.0).otherwise(number) if zero else number
     return t
 
 
@@ -67,11 +66,19 @@ def _failure_count(rules: Sequence[Rule]) -> Column:
     return total
 
 
+def _checked(t: DataFrame, feed: str, valid: bool) -> DataFrame:
+    """The rows that pass every rule of the feed, or else those that fail one.
+
+    They are picked by a generator: a filter would be pushed below the typed columns
+    and read each of them from its text again, several times per rule."""
+    failures = _failure_count(feeds.conformed_rules(feed))
+    picked = F.when(failures == 0 if valid else failures > 0, F.array(F.lit(True)))
+    return t.select("*", F.explode(picked).alias("_picked")).drop("_picked")
+
+
 def valid_typed(t: DataFrame, feed: str) -> DataFrame:
     """Rows passing every rule of the feed, money as exact cents."""
-    rules = feeds.conformed_rules(feed)
-    ok = t.where(_failure_count(rules) == 0)
-    return ok.select(
+    return _checked(t, feed, valid=True).select(
         *[F.col(c).try_cast(MONEY).alias(c) if c in feeds.MONEY_COLUMNS else F.col(c) for c in t.columns if c != "_text"]
     )
 
@@ -84,7 +91,5 @@ def typed_errors(t: DataFrame, feed: str, keys: Sequence[str | Column]) -> DataF
                  F.lit(r.rule_name).alias("rule"), _failed(r).alias("failed"))
         for r in rules
     ]
-    # No row filter ahead of the generator: a predicate over the typed
-    # columns would be pushed below and inline every conform expression.
-    exploded = t.select(*keys, F.explode(F.filter(F.array(*checks), lambda e: e["failed"])).alias("e"))
+    exploded = _checked(t, feed, valid=False).select(*keys, F.explode(F.filter(F.array(*checks), lambda e: e["failed"])).alias("e"))
     return exploded.select(*exploded.columns[:-1], "e.column", "e.value", "e.rule")

@@ -171,3 +171,20 @@ def test_a_fare_that_cannot_be_read_is_not_zero(spark):
     rows = [("12,50",), (" ",), (None,), (" 2.5 ",)]
     df = spark.createDataFrame(rows, "fare_amount string")
     assert [r[0] for r in df.select(typing.typed_column("yellow", "fare_amount")).collect()] == [None, 0.0, 0.0, 2.5]
+
+
+def test_checked_rows_are_typed_once(spark, tmp_path):
+    names = [*typing.KEYS, *feeds.YELLOW_MAPPING]
+    held = [{}, {"fare_amount": " 2.5 ", "vendorid": "1.0"}, {"fare_amount": "-1"}, {"vendorid": "1.5"},
+            {"trip_distance": "NaN"}, {"tpep_pickup_datetime": "soon"}, {"fare_amount": "-1"}, {"vendorid": " "}]
+    numbers = ["0", "1", "2", "3", "4", "5", "2", None]  # one row comes twice, one has no number
+    rows = [tuple({"line_no": n, **v}.get(c) for c in names) for n, v in zip(numbers, held)]
+    spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in names)).write.parquet(f"{tmp_path}/rows")
+    typed = typing.typed(spark.read.parquet(f"{tmp_path}/rows"), "yellow")
+    valid, errors = typing.valid_typed(typed, "yellow"), typing.typed_errors(typed, "yellow", ["line_no"])
+    assert sorted((r.line_no or "", r.vendorid or 0, float(r.fare_amount)) for r in valid.collect()) == [
+        ("", 0, 0.0), ("0", 0, 0.0), ("1", 1, 2.5), ("3", 0, 0.0)]
+    assert sorted((r.line_no, r.column, r.value) for r in errors.collect()) == [
+        ("2", "fare_amount", "-1"), ("2", "fare_amount", "-1"), ("4", "trip_distance", "NaN"), ("5", "tpep_pickup_datetime", "soon")]
+    # A filter would read each typed column from its text again.
+    assert "Filter" not in _plan(valid) and "Filter" not in _plan(errors)
