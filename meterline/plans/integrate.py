convert_csv_folder: read the files' headers once for all feeds

Symptom: The stored lines were scanned again and again for their header lines: twice per feed to conform, and once more per feed to list the months.
Evidence: convert_csv_folder read 1,027,537 rows for 52,175 lines.
Fix: Read the headers once, keep that one row per file, and give it to every feed and to the list of months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1373 -> 1247 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.86 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6111 -> 3950 s, shuffle 10.51 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 26.21 -> 22.95 GB, longest task 152 -> 51 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 1577 -> 1197 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.86 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -78,16 +78,20 @@ def conform_lines(
 
 
 def integrated(spark: SparkSession, data_dir: str, feed: str, month: str | None = None,
-               targets: Sequence[str] | None = None, lines: DataFrame | None = None) -> DataFrame:
+               targets: Sequence[str] | None = None, lines: DataFrame | None = None,
+               headers: DataFrame | None = None) -> DataFrame:
     """Conformed rows of one feed (optionally one month, or some targets), from
-    ``lines`` or else from the table of raw lines."""
+    ``lines`` or else from the table of raw lines.  ``headers`` are those of all
+    feeds' files, if they are known already."""
     mapping = feeds.MAPPINGS[feed]
     if targets is not None:
         mapping = OrderedDict((t, mapping[t]) for t in targets)
     if lines is None:
         lines = tables.trip_lines(spark, data_dir)
     lines = raw_lines.for_feed(lines, feed, month)
-    return conform_lines(spark, data_dir, lines, mapping)
+    if headers is not None:
+        headers = raw_lines.for_feed(headers, feed, month)
+    return conform_lines(spark, data_dir, lines, mapping, headers=headers)
 
 
 def integrated_table_path(spark: SparkSession, data_dir: str, feed: str) -> str:

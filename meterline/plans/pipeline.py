@@ -61,21 +61,23 @@ def raw_to_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips per feed and one error log; returns per feed and month the rows
     conformed, kept and rejected and the failing values."""
     lines = tables.trip_lines(spark, data_dir)
-    return clean_lines(spark, data_dir, lines, output_path(spark, data_dir, "raw_to_clean"))[0]
+    headers = raw_lines.stored_headers(lines)
+    return clean_lines(spark, data_dir, lines, output_path(spark, data_dir, "raw_to_clean"), headers)[0]
 
 
 def clean_lines(
-    spark: SparkSession, data_dir: str, lines: DataFrame, folder: str
+    spark: SparkSession, data_dir: str, lines: DataFrame, folder: str, headers: DataFrame
 ) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
-    """Conform and clean ``lines`` with the zones of ``data_dir``.  Stores
-    ``conformed_<feed>``, ``clean_<feed>`` and ``error_log`` in ``folder``;
-    returns their summary and each feed's stored conformed and clean rows."""
+    """Conform and clean ``lines``, whose files have these ``headers``, with the
+    zones of ``data_dir``.  Stores ``conformed_<feed>``, ``clean_<feed>`` and
+    ``error_log`` in ``folder``; returns their summary and each feed's stored
+    conformed and clean rows."""
     tables_of = {}
     summaries = []
     log_path = f"{folder}/error_log"
     logs = []
     for feed in feeds.FEEDS:
-        conformed = integrate.integrated(spark, data_dir, feed, lines=lines)
+        conformed = integrate.integrated(spark, data_dir, feed, lines=lines, headers=headers)
         stored = store(conformed, f"{folder}/conformed_{feed}", ("month",))
         t = typing_ops.typed(stored, feed)
         clean = store(typing_ops.valid_typed(t, feed), f"{folder}/clean_{feed}", ("month",))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterline.functions import files, text
 from meterline.operators.broadcast import bounded_broadcast
 from meterline.operators.parallel import spread
+from meterline.session import checkpoint_root
 
 # Header rows are a few hundred bytes; this bound keeps their broadcast small.
 MAX_BROADCAST_FILES = 200_000
@@ -41,6 +42,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_headers(lines: DataFrame) -> DataFrame:
+    """:func:`file_headers`, checkpointed for jobs that need them several times."""
+    checkpoint_root(lines.sparkSession)
+    return file_headers(lines).checkpoint()
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """``file_path, line_no, text``: data lines without their carriage return."""
     return lines.where(text.is_data_line("line_no", "line")).select(

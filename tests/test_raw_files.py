@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from meterline.plans import catalog
-from meterline.sources import raw_files, sinks
+from meterline.plans import catalog, integrate
+from meterline.sources import raw_files, raw_lines, sinks, tables
 from meterline.operators.validate import drop_logged_rows
 
 
@@ -77,3 +77,13 @@ def test_drop_logged_rows(spark):
     rows = spark.createDataFrame([("f", 1), ("f", 2), ("g", 1)], "file string, line_no long")
     log = spark.createDataFrame([("f", 2, "x"), ("f", 2, "y")], "file string, line_no long, column string")
     assert sorted(tuple(r) for r in drop_logged_rows(rows, log, ["file", "line_no"]).collect()) == [("f", 1), ("g", 1)]
+
+
+def test_known_headers_are_not_read_again(spark, sf_small):
+    lines = tables.trip_lines(spark, sf_small)
+    headers = raw_lines.stored_headers(lines)
+    known = integrate.integrated(spark, sf_small, "fhv", lines=lines, headers=headers)
+    alone = integrate.integrated(spark, sf_small, "fhv", lines=lines)
+    assert sorted(map(str, known.collect())) == sorted(map(str, alone.collect()))
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation") for df in (known, alone)]
+    assert scans == [1, 2]
