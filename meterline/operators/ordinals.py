convert_csv_folder: count lines only where the error log needs them

Symptom: To number the bad rows of the error log, all lines of their files were read twice, once to count blocks and once to rank.
Evidence: The counts were used only for blocks before a bad row's own, and most monthly files have a single block of about a million lines.
Fix: Count only the blocks before a file's last bad row; the bound reaches the Parquet reader, which skips the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1373 -> 1247 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.86 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6111 -> 3950 s, shuffle 10.51 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 26.21 -> 22.95 GB, longest task 152 -> 51 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 1577 -> 1197 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.86 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -39,22 +39,30 @@ def ordinals_of(lines: DataFrame, targets: DataFrame, file_col: str, order_col:
     """``file, order, out`` for the ``targets`` rows only: their position
     among all ``lines`` of their files.
 
-    Only files holding a target are read; block totals come from a partial
-    count, and the ranking window runs over the blocks holding a target
-    alone, so locating a few bad rows never ranks a whole table.  ``targets``
-    should be materialized (it is used three times)."""
+    The ranking window runs over the blocks holding a target alone, so locating a
+    few bad rows never ranks a whole table.  Only blocks before a file's last target
+    are counted: none, and nothing is read for it, where all targets stand in the
+    first block of their file.  ``targets`` should be materialized (it is used
+    several times)."""
     from meterline.operators.broadcast import bounded_broadcast
 
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     t = targets.select(file_col, order_col).distinct().withColumn("_blk", blk)
-    files = bounded_broadcast(t.select(file_col).distinct())
-    blocks = bounded_broadcast(t.select(file_col, "_blk").distinct())
-    l = lines.select(file_col, order_col).join(files, file_col, "left_semi").withColumn("_blk", blk)
-    counts = l.groupBy(file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(file_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(file_col, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    blocks = t.select(file_col, "_blk").distinct()
+    l = lines.select(file_col, order_col).withColumn("_blk", blk)
+
+    last = bounded_broadcast(blocks.groupBy(file_col).agg(F.max("_blk").alias("_last")))
+    end = (blocks.agg(F.max("_blk")).first()[0] or 0) * block_size  # reaches the reader of the lines
+    earlier = l.where(F.col(order_col) < end).join(last, file_col).where(F.col("_blk") < F.col("_last"))
+    counts = earlier.groupBy(file_col, F.col("_blk").alias("_earlier")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = (
+        blocks.join(counts, file_col, "left")
+        .groupBy(file_col, "_blk")
+        .agg(F.coalesce(F.sum(F.when(F.col("_earlier") < F.col("_blk"), F.col("_n"))), F.lit(0)).alias("_before"))
+    )
+
     rank = Window.partitionBy(file_col, "_blk").orderBy(order_col)
-    ranked = l.join(blocks, [file_col, "_blk"], "left_semi").withColumn("_rank", F.row_number().over(rank) - 1)
+    ranked = l.join(bounded_broadcast(blocks), [file_col, "_blk"], "left_semi").withColumn("_rank", F.row_number().over(rank) - 1)
     return (
         t.join(ranked, [file_col, "_blk", order_col])
         .join(offsets, [file_col, "_blk"])

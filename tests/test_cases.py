@@ -314,3 +314,21 @@ def test_error_rows_point_at_data_rows(spark, sf_small):
             want.append((r.dataset, r.file, row_of[(r.file, r.line_no)], r.column, r.value, r.rule))
     got = [tuple(r) for r in log.collect()]
     assert want and sorted(got) == sorted(want)
+
+
+def test_lines_before_the_first_block_are_not_counted(spark, tmp_path):
+    from meterline.operators import ordinals
+
+    data = [("a", 1), ("a", 3), ("a", 3), ("a", 7), ("a", 8), (None, 1), ("b", 2), ("b", None)]
+    spark.createDataFrame(data, "f string, n long").write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+
+    def found(targets, size):
+        wanted = spark.createDataFrame(targets, "f string, n long")
+        return ordinals.ordinals_of(lines, wanted, "f", "n", block_size=size)
+
+    rows = [("a", 3, 1), ("a", 3, 2), ("a", 8, 4), ("b", 2, 0)]
+    for size in (2, 4, 100):
+        assert sorted(map(tuple, found([("a", 8), ("a", 3), ("a", 4), ("b", 2), (None, 1)], size).collect())) == rows
+    plan = found([("a", 8), ("b", 2)], 100)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(n,0)" in plan
