csv_folder_to_trip_figures: keep the few airport trips for both passes of their medians

Symptom: The medians of airport travel times went through all cab trips twice, to size the groups and to compute them.
Evidence: csv_folder_to_trip_figures ran 51 Parquet scans and read 884,382 rows on 52,175 lines, with 40.1 CPU seconds.
Fix: Store the trips from Midtown to an airport, four narrow columns of a small share of all trips, and run both passes over them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1623 -> 1709 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.22 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 7086 -> 4905 s, shuffle 7.31 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 22.52 -> 19.06 GB, longest task 167 -> 62 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 2058 -> 1537 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.22 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -319,7 +319,9 @@ AIRPORT_KEYS = ("dataset", "airport", "hour")
 
 
 def airport_travel_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _airport_trips(spark, data_dir)
+    checkpoint_root(spark)
+    # Few trips run from Midtown to an airport; the medians pass over them twice.
+    trips = _airport_trips(spark, data_dir).select(*AIRPORT_KEYS, "minutes").checkpoint()
     med = lower_quantile(trips, AIRPORT_KEYS, "minutes", 0.5, "median_minutes")
     return _airport_hour_grid(spark).join(med, list(AIRPORT_KEYS), "left").select(
         *AIRPORT_KEYS, "median_minutes"

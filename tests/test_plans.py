@@ -45,3 +45,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == many
+
+
+def test_airport_medians_read_the_trips_once(spark, sf_small):
+    from meterline.plans import metrics
+
+    times = metrics.airport_travel_time_rows(spark, sf_small)
+    assert "Relation" not in times._jdf.queryExecution().optimizedPlan().toString()
